@@ -39,13 +39,14 @@ def _staging_exprs(raw: DataFrame, strict: bool) -> dict[str, F.Column]:
     return exprs
 
 
-def staging(raw: DataFrame) -> DataFrame:
+def staging(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Lenient staging: the 24 report columns renamed, date parsed leniently, counts NULL -> 0.
 
-    Keeps every row, repeats included; the outcome counts come last.
+    Keeps every row, repeats included; the outcome counts come last. Columns
+    named in ``carry`` (such as delivery bookkeeping) are kept in front.
     """
     exprs = _staging_exprs(raw, strict=False)
-    return raw.select([exprs[c] for c in STAGING_COLUMNS])
+    return raw.select(*(carry or []), *[exprs[c] for c in STAGING_COLUMNS])
 
 
 def staging_strict(raw: DataFrame) -> DataFrame:
@@ -64,10 +65,11 @@ def without_bad_dates(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("event_date").isNull() | parse_date_lenient("event_date").isNotNull())
 
 
-def injury_cases(staged: DataFrame) -> DataFrame:
+def injury_cases(staged: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Case table: staging plus calendar parts, industry prefixes and the high-severity label.
 
     The five classification codes and the federal/state flag are dropped.
+    Columns named in ``carry`` are kept in front.
     """
     d = F.col("event_date")
     derived = {
@@ -78,16 +80,17 @@ def injury_cases(staged: DataFrame) -> DataFrame:
         "naics_3_digit": naics_prefix("primary_naics", 3),
         LABEL: severity_label("amputation_count", "loss_of_eye_count"),
     }
-    return staged.select([(derived[c] if c in derived else F.col(c)).alias(c) for c in CASE_COLUMNS])
+    return staged.select(*(carry or []),
+                         *[(derived[c] if c in derived else F.col(c)).alias(c) for c in CASE_COLUMNS])
 
 
-def ml_features(cases: DataFrame) -> DataFrame:
+def ml_features(cases: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Model feature table: keys, calendar, state, industry code and prefixes, titles, label.
 
     The label-defining counts and the narrative are left out by allow-list;
-    NULLs stay NULL.
+    NULLs stay NULL. Columns named in ``carry`` are kept in front.
     """
-    return cases.select(*FEATURE_COLUMNS)
+    return cases.select(*(carry or []), *FEATURE_COLUMNS)
 
 
 def ml_features_filled(cases: DataFrame) -> DataFrame:

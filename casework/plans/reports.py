@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.operators import layers, profile, reports
+from casework.operators import approx, harmonize, layers, profile, reports
 from casework.plans.layers import (CASES_CTE_SQL, FEATURES_CTE_SQL, STAGED_CTE_SQL, cases_from_dir,
                                    features_from_dir)
 from casework.sources.tables import read_raw_reports
@@ -402,3 +402,18 @@ def title_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_variants_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title texts per classification code before and from 2024."""
     return profile.title_variants_by_code(layers.staging(read_raw_reports(spark, data_dir)))
+
+
+def approx_distinct_employers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct employer names per state (NULL state as a group)."""
+    return approx.approx_distinct_by_group(cases_from_dir(spark, data_dir), "state", "employer")
+
+
+def approx_top_employers(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Employers filing at least ``min_share`` of all reports, with their report counts."""
+    return approx.frequent_values(cases_from_dir(spark, data_dir), "employer", min_share)
+
+
+def title_harmonization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical title per classification code for every title text seen (before and from 2024)."""
+    return harmonize.title_mapping(layers.staging(read_raw_reports(spark, data_dir)))

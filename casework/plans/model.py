@@ -10,7 +10,7 @@ from casework.operators import deliveries, layers, metrics, model
 from casework.plans.layers import FEATURES_CTE_SQL, features_from_dir
 from casework.schemas import CATEGORICAL_PREDICTORS, LABEL
 from casework.session import join_path, new_run_folder
-from casework.sources.reports import write_report_csv
+from casework.sources.reports import read_report_csv, write_report_csv
 from casework.sources.tables import read_report_updates, write_table
 
 TEMPORAL_SPLIT_SIZES_SQL = f"""
@@ -184,9 +184,12 @@ def score_new_reports(spark: SparkSession, data_dir: str, model_path: str | None
     return spark.read.parquet(path)
 
 
-def _evaluation_rows(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
-    features = features_from_dir(spark, data_dir)
-    fitted = _saved_model(spark, data_dir, model_path)
+MODEL_ROWS = ["dummy_most_frequent_validation", "dummy_most_frequent_test",
+              "logistic_regression_balanced_validation", "logistic_regression_balanced_test"]
+
+
+def evaluation_rows(features: DataFrame, fitted: PipelineModel) -> DataFrame:
+    """Scored validation and test rows of both baselines: (model, label, score, prediction)."""
     evals = features.where(F.col("event_year") >= model.VALIDATION_YEAR).withColumn("split", model.split_of())
     majority = model.majority_baseline(model.training_rows(features)).first()
     if majority is None:
@@ -201,19 +204,34 @@ def _evaluation_rows(spark: SparkSession, data_dir: str, model_path: str | None)
     return dummy.unionByName(logistic)
 
 
-MODEL_ROWS = ["dummy_most_frequent_validation", "dummy_most_frequent_test",
-              "logistic_regression_balanced_validation", "logistic_regression_balanced_test"]
+def baseline_metrics_of(features: DataFrame, fitted: PipelineModel) -> DataFrame:
+    """The four metric rows (two models on validation and test) in a fixed order."""
+    spark = features.sparkSession
+    table = metrics.evaluation_table(evaluation_rows(features, fitted), ["model"])
+    order = spark.createDataFrame([(m, i) for i, m in enumerate(MODEL_ROWS)], "model string, o int")
+    return order.join(table, "model", "left").orderBy("o").drop("o")
+
+
+def baseline_metrics_job(features: DataFrame, model_path: str, csv_path: str) -> DataFrame:
+    """Fit and save the logistic model, evaluate both baselines and write the metrics CSV."""
+    fitted = model.fit_severity_model(model.training_rows(features))
+    model.save_model(fitted, model_path)
+    out = baseline_metrics_of(features, model.load_model(model_path))
+    write_report_csv(out, csv_path)
+    return read_report_csv(features.sparkSession, csv_path if csv_path.endswith(".csv") else csv_path + ".csv",
+                           out.schema)
 
 
 def baseline_model_metrics(spark: SparkSession, data_dir: str, model_path: str | None = None,
                            csv_path: str | None = None) -> DataFrame:
     """Both baselines evaluated on validation and test; the table is also written as one CSV file."""
-    scored = _evaluation_rows(spark, data_dir, model_path)
-    table = metrics.evaluation_table(scored, ["model"])
-    order = spark.createDataFrame([(m, i) for i, m in enumerate(MODEL_ROWS)], "model string, o int")
-    out = order.join(table, "model", "left").orderBy("o").drop("o")
-    path = csv_path or join_path(new_run_folder(spark, "model-metrics"), "baseline_model_metrics")
-    write_report_csv(out, path)
+    run = new_run_folder(spark, "model-metrics")
+    features = features_from_dir(spark, data_dir)
+    if model_path is None:
+        return baseline_metrics_job(features, join_path(run, "model"),
+                                    csv_path or join_path(run, "baseline_model_metrics"))
+    out = baseline_metrics_of(features, model.load_model(model_path))
+    write_report_csv(out, csv_path or join_path(run, "baseline_model_metrics"))
     return out
 
 
@@ -227,4 +245,3 @@ def logistic_metrics_by_year(spark: SparkSession, data_dir: str, model_path: str
         F.count_if(F.col("prediction") == 1).cast("long").alias("predicted_positives"))
     ranks = metrics.ranking_metrics(scored, ["event_year"]).select("event_year", "roc_auc")
     return counts.join(ranks, "event_year", "left").orderBy("event_year")
-

@@ -89,3 +89,13 @@ def check_summary(df: DataFrame, layer: str, checks: dict) -> DataFrame:
                                    F.col("failures").cast("long").alias("failures")))
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("passed", F.col("failures") == 0).select(*SUMMARY_COLUMNS)
+
+
+def exact_duplicate_rows(df: DataFrame) -> DataFrame:
+    """Distinct rows that occur more than once (all columns equal, NULL equal to NULL) with ``copies``.
+
+    A grouped count over every column: map-side partial aggregation collapses
+    the copies of a row inside each partition before the shuffle.
+    """
+    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1))

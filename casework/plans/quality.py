@@ -45,6 +45,10 @@ SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY incident_id) AS id_rows FRO
 WHERE id_rows > 1
 """
 
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM injury_reports GROUP BY ALL HAVING count(*) > 1
+"""
+
 QUALITY_SUITE_SQL = f"""
 WITH {CASES_CTE_SQL},
 dup AS (SELECT count(*) AS n FROM (SELECT 1 FROM staged GROUP BY incident_id, event_date HAVING count(*) > 1)),
@@ -111,3 +115,8 @@ def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reused_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows whose id occurs on more than one row."""
     return quality.reused_ids(layers.staging(read_raw_reports(spark, data_dir)))
+
+
+def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that occur more than once, identical in every column, with their number of copies."""
+    return quality.exact_duplicate_rows(read_raw_reports(spark, data_dir))

@@ -1,34 +1,34 @@
-"""Baseline severity classifiers on a time-based split, as MLlib pipelines.
+"""Baseline severity classifiers on a time-based split.
 
-Preprocessing is fitted on training rows only and travels with the model:
-missing month and weekday take the training median, missing category text
-becomes ``Unknown``, and every training category gets one indicator
-(sorted order, none dropped); a category never seen in training sets no
-indicator.
+Preprocessing is an MLlib pipeline fitted on training rows only and saved
+with the model: missing month and weekday take the training median, missing
+category text becomes ``Unknown``, and a ``StringIndexer`` (sorted order)
+gives every training category one indicator position; a category never seen
+in training sets no indicator.
 
 The logistic model minimises
 ``0.5 * (|w|^2 + b^2) + sum_i c_i * log(1 + exp(-s_i (w.x_i + b)))`` with
-balanced class weights ``c_i = n / (2 n_y)``. MLlib's logistic regression
-averages the weighted loss and does not penalise an intercept, so the fit
-uses ``regParam = 1 / sum(c_i)`` and no intercept, and replaces the month
-column ``m`` by the pair ``(m + 1) / sqrt 2`` and ``(m - 1) / sqrt 2``. That
-rotation keeps the squared norm and makes ``(t1 - t2) / sqrt 2`` act as an
-intercept that is penalised like any coefficient; the month weight is
-``(t1 + t2) / sqrt 2``. If the training month is constant the pair would be
-constant too, and the fit falls back to an unpenalised intercept.
-
-Only small results reach the driver: two medians, two class counts, the
-category vocabularies and the coefficients.
+balanced class weights ``c_i = n / (2 n_y)``; the intercept is penalised like
+every coefficient. MLlib's logistic regression leaves the intercept
+unpenalised and its quasi-Newton solver needs hundreds of passes at this
+weak penalty, so the fit is an exact Newton iteration instead: each step's
+gradient and Hessian come from one distributed aggregation whose result has
+one cell per pair of feature positions (bounded by the vocabulary, not the
+rows), and the driver solves that small linear system. It converges in about
+ten passes to the unique minimiser.
+
+Training rows are first merged into distinct (predictors, label) patterns
+with summed weights, which leaves the objective unchanged. Only small results
+reach the driver: two medians, two class counts, the vocabularies, the
+Hessian cells and the coefficients.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -40,7 +40,6 @@ TRAIN_LAST_YEAR = 2022
 VALIDATION_YEAR = 2023
 TEST_FIRST_YEAR = 2024
 SPLITS = ["train", "validation", "test"]
-_ROOT2 = math.sqrt(2.0)
 
 
 def split_of(year: Column | str = "event_year") -> Column:
@@ -113,139 +112,273 @@ def _index(c: str) -> str:
     return f"{c}_index"
 
 
-def _onehot(c: str) -> str:
-    return f"{c}_onehot"
-
-
 def preprocessing_stages(medians: dict[str, float | None]):
-    """Imputation, indexing, encoding and assembly stages (fitted later on training rows)."""
+    """Imputation and category indexing (the indexer is fitted later on training rows)."""
     def num(c: str) -> str:
         m = medians.get(c)
-        fill = "CAST(NULL AS DOUBLE)" if m is None else repr(float(m))
+        fill = "CAST(NULL AS DOUBLE)" if m is None else f"{float(m)!r}D"
         return f"coalesce(CAST({c} AS DOUBLE), {fill})"
-    month = num("event_month")
     select = ", ".join(
-        [f"{month} AS event_month_filled",
-         f"({month} + 1D) / {_ROOT2!r}D AS event_month_plus",
-         f"({month} - 1D) / {_ROOT2!r}D AS event_month_minus",
-         f"{num('event_day_of_week')} AS event_day_of_week_filled"]
+        [f"{num(c)} AS {_filled(c)}" for c in NUMERIC_PREDICTORS]
         + [f"coalesce(`{c}`, '{UNKNOWN}') AS {_filled(c)}" for c in CATEGORICAL_PREDICTORS])
     impute = SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__")
     index = StringIndexer(inputCols=[_filled(c) for c in CATEGORICAL_PREDICTORS],
                           outputCols=[_index(c) for c in CATEGORICAL_PREDICTORS],
                           stringOrderType="alphabetAsc", handleInvalid="keep")
-    encode = OneHotEncoder(inputCols=[_index(c) for c in CATEGORICAL_PREDICTORS],
-                           outputCols=[_onehot(c) for c in CATEGORICAL_PREDICTORS],
-                           dropLast=True, handleInvalid="error")
-    blocks = [_onehot(c) for c in CATEGORICAL_PREDICTORS]
-    plain = VectorAssembler(inputCols=["event_month_filled", "event_day_of_week_filled", *blocks],
-                            outputCol="features", handleInvalid="keep")
-    rotated = VectorAssembler(inputCols=["event_month_plus", "event_month_minus", "event_day_of_week_filled",
-                                         *blocks], outputCol="lr_features", handleInvalid="keep")
-    return [impute, index, encode, plain, rotated]
+    return [impute, index]
 
 
 def _medians_dict(train: DataFrame) -> dict[str, float | None]:
-    row = training_medians(train).collect()
-    return {r["column_name"]: r["median"] for r in row}
+    return {r["column_name"]: r["median"] for r in training_medians(train).collect()}
 
 
 def weighted_training_rows(train: DataFrame) -> tuple[DataFrame, float]:
-    """Training rows with a double label and balanced class weights; returns them and the weight sum."""
+    """Distinct training patterns with a 0/1 label and summed balanced class weights.
+
+    Identical (predictors, label) rows contribute identical loss terms, so they
+    are merged into one row whose weight is their count times the class weight;
+    the weighted objective is unchanged and every optimiser pass reads fewer
+    rows. Returns the rows and the total weight (the number of training rows).
+    """
     counts = class_counts(train)
     if len(counts) < 2:
         raise ValueError(f"training rows hold a single class {sorted(counts)}; a classifier needs both")
     n = sum(counts.values())
-    weight = F.lit(None).cast("double")
+    per_row = F.lit(None).cast("double")
     for label, rows in counts.items():
-        weight = F.when(F.col(LABEL) == label, F.lit(n / (2.0 * rows))).otherwise(weight)
-    rows = (train.where(F.col(LABEL).isNotNull())
-            .withColumn("label", F.col(LABEL).cast("double"))
-            .withColumn("weight", weight))
+        per_row = F.when(F.col(LABEL) == label, F.lit(n / (2.0 * rows))).otherwise(per_row)
+    patterns = (train.where(F.col(LABEL).isNotNull())
+                .groupBy(*NUMERIC_PREDICTORS, *CATEGORICAL_PREDICTORS, LABEL)
+                .agg(F.count(F.lit(1)).alias("copies")))
+    rows = (patterns.withColumn("label", F.col(LABEL).cast("double"))
+            .withColumn("weight", per_row * F.col("copies")))
     return rows, float(n)
 
 
-def fit_severity_model(train: DataFrame, max_iter: int = 1000, tol: float = 1e-10) -> PipelineModel:
-    """Fit preprocessing and the class-weighted logistic model on training rows."""
+class SeverityModel:
+    """A fitted severity model: MLlib preprocessing plus one coefficient per feature position.
+
+    Positions follow the assembled input: 0 is the month, 1 the weekday, then
+    one block per categorical predictor with one position per training
+    category in sorted order; the intercept comes last. Scoring is a sum of
+    coefficient lookups, built from Spark expressions only.
+    """
+
+    def __init__(self, preprocessing: PipelineModel, coefficients: list[float]):
+        self.preprocessing = preprocessing
+        self.coefficients = list(coefficients)
+        self.vocabulary = vocabulary(preprocessing)
+        self.offsets = []
+        at = len(NUMERIC_PREDICTORS)
+        for _, labels in self.vocabulary:
+            self.offsets.append(at)
+            at += len(labels)
+        self.width = at
+
+    def feature_names(self) -> list[str]:
+        names = list(NUMERIC_PREDICTORS)
+        for c, labels in self.vocabulary:
+            names += [f"{c}={v}" for v in labels]
+        return names + ["intercept"]
+
+    def slots(self, df: DataFrame) -> DataFrame:
+        """``df`` with fixed slots ``p0..`` and ``v0..``: each input's position and value (position -1 if unset).
+
+        Slots are the month, the weekday, one per categorical predictor and the intercept.
+        """
+        prepared = self.preprocessing.transform(df)
+        pos, val = [], []
+        for i, c in enumerate(NUMERIC_PREDICTORS):
+            v = F.col(_filled(c))
+            pos.append(F.when(v.isNotNull() & (v != 0.0), F.lit(i)).otherwise(F.lit(-1)))
+            val.append(F.coalesce(v, F.lit(0.0)))
+        for (c, labels), offset in zip(self.vocabulary, self.offsets):
+            idx = F.col(_index(c)).cast("int")
+            pos.append(F.when(idx < len(labels), idx + offset).otherwise(F.lit(-1)))
+            val.append(F.lit(1.0))
+        pos.append(F.lit(self.width))
+        val.append(F.lit(1.0))
+        return prepared.select("*", *[p.alias(f"p{i}") for i, p in enumerate(pos)],
+                               *[v.alias(f"v{i}") for i, v in enumerate(val)])
+
+    @property
+    def slot_count(self) -> int:
+        return len(NUMERIC_PREDICTORS) + len(CATEGORICAL_PREDICTORS) + 1
+
+    def entries(self, df: DataFrame) -> DataFrame:
+        """``df`` plus ``entries``: the (position, value) pairs of each row's non-zero inputs and intercept."""
+        prepared = self.preprocessing.transform(df)
+        parts = [F.struct(F.lit(i).alias("pos"), F.col(_filled(c)).alias("val"))
+                 for i, c in enumerate(NUMERIC_PREDICTORS)]
+        for (c, labels), offset in zip(self.vocabulary, self.offsets):
+            idx = F.col(_index(c)).cast("int")
+            parts.append(F.when(idx < len(labels), F.struct((idx + offset).alias("pos"), F.lit(1.0).alias("val"))))
+        parts.append(F.struct(F.lit(self.width).alias("pos"), F.lit(1.0).alias("val")))
+        present = F.filter(F.array(*parts), lambda e: e.isNotNull() & e["val"].isNotNull() & (e["val"] != 0.0))
+        return prepared.withColumn("entries", present)
+
+    def margin(self, theta: list[float] | None = None) -> F.Column:
+        """w.x + b for rows carrying ``entries``."""
+        coef = F.array(*[F.lit(float(v)) for v in (theta if theta is not None else self.coefficients)])
+        return F.aggregate("entries", F.lit(0.0),
+                           lambda acc, e: acc + F.element_at(coef, e["pos"] + 1) * e["val"])
+
+    def score(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+        """Rows of ``df`` with ``score`` (probability of class 1) and ``prediction`` (score above 0.5)."""
+        cols = keep if keep is not None else df.columns
+        p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin()))
+        return (self.entries(df).select(*cols, p1.alias("score"))
+                .withColumn("prediction", (F.col("score") > 0.5).cast("int")))
+
+
+_TERM_SCHEMA = "k int, l int, v double"
+# Up to this many cells a task sums into a dense array; beyond it, into sorted unique cells.
+DENSE_CELLS = 4_000_000
+
+
+def _partial_terms(theta: np.ndarray, slots: int):
+    """Per-partition partial sums of the loss, gradient and Hessian cells, as (k, l, v) rows.
+
+    Rows arrive as fixed slots of (position, value); position -1 marks an
+    empty slot. Cells are summed with NumPy inside the task; only non-zero
+    cells leave it (k = -1 is the loss, l = -1 a gradient entry).
+    """
+    dim = theta.shape[0]
+
+    def run(batches):
+        loss, keys, sums = 0.0, [], []
+        for pdf in batches:
+            pos = pdf[[f"p{i}" for i in range(slots)]].to_numpy(dtype=np.int64)
+            val = pdf[[f"v{i}" for i in range(slots)]].to_numpy(dtype=np.float64)
+            y = pdf["label"].to_numpy(dtype=np.float64)
+            w = pdf["weight"].to_numpy(dtype=np.float64)
+            used = pos >= 0
+            pos = np.where(used, pos, 0)
+            val = np.where(used, val, 0.0)
+            m = (theta[pos] * val).sum(axis=1)
+            p = 1.0 / (1.0 + np.exp(-m))
+            loss += float(np.sum(w * (np.log1p(np.exp(-np.abs(m))) + np.maximum(m, 0.0) - y * m)))
+            resid = (w * (p - y))[:, None] * val
+            curve = (w * p * (1.0 - p))[:, None, None] * val[:, :, None] * val[:, None, :]
+            cell = pos[:, :, None] * dim + pos[:, None, :]
+            keys += [dim * dim + pos.ravel(), cell.ravel()]
+            sums += [resid.ravel(), curve.ravel()]
+        if not keys:
+            return
+        all_keys, all_sums = np.concatenate(keys), np.concatenate(sums)
+        if dim * (dim + 1) <= DENSE_CELLS:
+            flat_sums = np.bincount(all_keys, weights=all_sums, minlength=dim * (dim + 1))
+            flat_keys = np.arange(flat_sums.shape[0])
+        else:
+            flat_keys, inverse = np.unique(all_keys, return_inverse=True)
+            flat_sums = np.bincount(inverse, weights=all_sums)
+        keep = flat_sums != 0.0
+        flat_keys, flat_sums = flat_keys[keep], flat_sums[keep]
+        grad = flat_keys >= dim * dim
+        k = np.where(grad, flat_keys - dim * dim, flat_keys // dim)
+        l = np.where(grad, -1, flat_keys % dim)
+        yield pd.DataFrame({"k": np.append(k, -1).astype(np.int32), "l": np.append(l, -1).astype(np.int32),
+                            "v": np.append(flat_sums, loss)})
+
+    return run
+
+
+def _newton_terms(rows: DataFrame, theta: np.ndarray, slots: int):
+    """Weighted loss, gradient and Hessian of the data term at ``theta``, from one aggregation.
+
+    The result has at most (width + 1)^2 + width + 2 cells, whatever the row count.
+    """
+    sums = (rows.mapInPandas(_partial_terms(theta, slots), _TERM_SCHEMA)
+            .groupBy("k", "l").agg(F.sum("v").alias("v")).toPandas())
+    k, l, v = sums["k"].to_numpy(), sums["l"].to_numpy(), sums["v"].to_numpy()
+    total = float(v[k == -1].sum())
+    is_grad = (k >= 0) & (l == -1)
+    is_hess = (k >= 0) & (l >= 0)
+    return total, (k[is_grad], v[is_grad]), (k[is_hess], l[is_hess], v[is_hess])
+
+
+def fit_severity_model(train: DataFrame, max_iter: int = 50, tol: float = 1e-9) -> SeverityModel:
+    """Fit preprocessing on training rows, then minimise the penalised weighted loss by Newton's method.
+
+    Each Newton step needs the gradient and Hessian of the data term, which
+    one distributed aggregation returns (see :func:`_newton_terms`); the
+    driver solves the (width + 1)-dimensional system. The objective is
+    strongly convex (the penalty adds the identity), so a step that does not
+    lower it is halved until it does.
+    """
     medians = _medians_dict(train)
-    rows, weight_sum = weighted_training_rows(train)
-    months = rows.agg(F.countDistinct(F.coalesce(F.col("event_month").cast("double"),
-                                                 F.lit(medians.get("event_month"))))).first()[0]
-    rotate = months is not None and months > 1
-    lr = LogisticRegression(featuresCol="lr_features" if rotate else "features", labelCol="label",
-                            weightCol="weight", regParam=1.0 / weight_sum, elasticNetParam=0.0,
-                            standardization=False, fitIntercept=not rotate, maxIter=max_iter, tol=tol,
-                            probabilityCol="probability", predictionCol="lr_prediction",
-                            rawPredictionCol="raw_prediction")
-    pipeline = Pipeline(stages=[*preprocessing_stages(medians), lr])
-    rows = rows.persist()
+    rows, _ = weighted_training_rows(train)
+    preprocessing = Pipeline(stages=preprocessing_stages(medians)).fit(rows)
+    model = SeverityModel(preprocessing, [])
+    dim = model.width + 1
+    slots = model.slot_count
+    prepared = (model.slots(rows)
+                .select(*[f"p{i}" for i in range(slots)], *[f"v{i}" for i in range(slots)], "label", "weight")
+                .persist())
     try:
-        return pipeline.fit(rows)
+        theta = np.zeros(dim)
+        best = None
+        step = None
+        for _ in range(max_iter):
+            data_loss, grad, hess = _newton_terms(prepared, theta, slots)
+            objective = 0.5 * float(theta @ theta) + data_loss
+            if best is not None and objective > best[0] + 1e-12 * max(1.0, abs(best[0])):
+                step = step / 2.0
+                theta = best[1] - step
+                if np.abs(step).max() < tol:
+                    theta = best[1]
+                    break
+                continue
+            best = (objective, theta.copy())
+            g = theta.copy()
+            np.add.at(g, grad[0], grad[1])
+            h = np.eye(dim)
+            np.add.at(h, (hess[0], hess[1]), hess[2])
+            step = np.linalg.solve(h, g)
+            theta = theta - step
+            if np.abs(step).max() < tol:
+                break
     finally:
-        rows.unpersist()
+        prepared.unpersist()
+    return SeverityModel(preprocessing, theta.tolist())
 
 
-def vocabulary(model: PipelineModel) -> list[tuple[str, list[str]]]:
+def vocabulary(preprocessing: PipelineModel) -> list[tuple[str, list[str]]]:
     """Per categorical predictor, its training categories in indicator order."""
-    indexer = next(s for s in model.stages if s.__class__.__name__ == "StringIndexerModel")
+    indexer = next(s for s in preprocessing.stages if s.__class__.__name__ == "StringIndexerModel")
     return list(zip(CATEGORICAL_PREDICTORS, [list(labels) for labels in indexer.labelsArray]))
 
 
-def vocabulary_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """(column_name, category, position) for every indicator of the model."""
-    rows = [(c, v, i) for c, labels in vocabulary(model) for i, v in enumerate(labels)]
-    return spark.createDataFrame(rows, "column_name string, category string, position int")
-
-
-def feature_names(model: PipelineModel) -> list[str]:
-    """Names of the positions of the ``features`` vector."""
-    names = list(NUMERIC_PREDICTORS)
-    for c, labels in vocabulary(model):
-        names += [f"{c}={v}" for v in labels]
-    return names
-
-
-def coefficients(model: PipelineModel) -> list[tuple[str, float]]:
-    """(feature, coefficient) pairs in model order, with the intercept last."""
-    lr = model.stages[-1]
-    theta = [float(x) for x in lr.coefficients.toArray()]
-    names = feature_names(model)
-    if lr.getFitIntercept():
-        return list(zip(names, theta)) + [("intercept", float(lr.intercept))]
-    t1, t2, rest = theta[0], theta[1], theta[2:]
-    month = (t1 + t2) / _ROOT2
-    intercept = (t1 - t2) / _ROOT2
-    return [(names[0], month)] + list(zip(names[1:], rest)) + [("intercept", intercept)]
-
-
-def coefficient_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """The model's coefficients as a DataFrame (feature, coefficient)."""
+def coefficient_frame(spark: SparkSession, fitted: SeverityModel) -> DataFrame:
+    """The model's coefficients as a DataFrame (feature, coefficient), intercept last."""
     schema = StructType([StructField("feature", StringType()), StructField("coefficient", DoubleType())])
-    return spark.createDataFrame(coefficients(model), schema)
+    return spark.createDataFrame(list(zip(fitted.feature_names(), fitted.coefficients)), schema)
 
 
-def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Rows of ``df`` with ``score`` (probability of class 1) and ``prediction`` (score above 0.5)."""
-    out = model.transform(df)
-    p1 = vector_to_array("probability")[1]
-    cols = keep if keep is not None else df.columns
-    return out.select(*cols, p1.alias("score"), (p1 > 0.5).cast("int").alias("prediction"))
+def score(fitted: SeverityModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Rows of ``df`` with ``score`` and ``prediction`` from ``fitted``."""
+    return fitted.score(df, keep)
 
 
-def feature_entries(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
-    """The non-zero positions and values of every row's assembled ``features`` vector."""
-    pre = PipelineModel(stages=model.stages[:-1])
-    vec = pre.transform(df).select(*keep, vector_to_array("features").alias("v"))
-    return (vec.select(*keep, F.posexplode("v").alias("feature_index", "value"))
-            .where(F.col("value") != 0.0)
-            .select(*keep, F.col("feature_index").cast("int"), "value"))
+def feature_entries(fitted: SeverityModel, df: DataFrame, keep: list[str]) -> DataFrame:
+    """The non-zero positions and values of every row's assembled model input (intercept excluded)."""
+    return (fitted.entries(df).select(*keep, F.explode("entries").alias("e"))
+            .where(F.col("e.pos") < fitted.width)
+            .select(*keep, F.col("e.pos").cast("int").alias("feature_index"), F.col("e.val").alias("value")))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save the fitted pipeline (preprocessing and classifier), replacing what was there."""
-    model.write().overwrite().save(path)
+def save_model(fitted: SeverityModel, path: str) -> None:
+    """Save preprocessing and coefficients under ``path``, replacing what was there."""
+    spark = SparkSession.getActiveSession()
+    fitted.preprocessing.write().overwrite().save(path.rstrip("/") + "/preprocessing")
+    rows = [(i, name, float(v)) for i, (name, v) in enumerate(zip(fitted.feature_names(), fitted.coefficients))]
+    (spark.createDataFrame(rows, "position int, feature string, coefficient double")
+     .coalesce(1).write.mode("overwrite").parquet(path.rstrip("/") + "/coefficients"))
 
 
-def load_model(path: str) -> PipelineModel:
-    """Load a pipeline saved by :func:`save_model`."""
-    return PipelineModel.load(path)
+def load_model(path: str) -> SeverityModel:
+    """Load a model saved by :func:`save_model`."""
+    spark = SparkSession.getActiveSession()
+    preprocessing = PipelineModel.load(path.rstrip("/") + "/preprocessing")
+    rows = spark.read.parquet(path.rstrip("/") + "/coefficients").orderBy("position").collect()
+    return SeverityModel(preprocessing, [r["coefficient"] for r in rows])

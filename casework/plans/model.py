@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -143,7 +142,7 @@ def unseen_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.try_divide(F.col("unseen_rows").cast("double"), F.col("rows")).alias("unseen_share")))
 
 
-def fit_and_save(spark: SparkSession, data_dir: str, model_path: str | None = None) -> tuple[PipelineModel, str]:
+def fit_and_save(spark: SparkSession, data_dir: str, model_path: str | None = None) -> tuple[model.SeverityModel, str]:
     """Fit the severity model on the training years of ``data_dir`` and save it; returns it and its path."""
     path = model_path or join_path(new_run_folder(spark, "severity-model"), "model")
     fitted = model.fit_severity_model(_train(spark, data_dir))
@@ -157,7 +156,7 @@ def train_severity_model(spark: SparkSession, data_dir: str, model_path: str | N
     return model.coefficient_frame(spark, fitted)
 
 
-def _saved_model(spark: SparkSession, data_dir: str, model_path: str | None) -> PipelineModel:
+def _saved_model(spark: SparkSession, data_dir: str, model_path: str | None) -> model.SeverityModel:
     if model_path is None:
         _, model_path = fit_and_save(spark, data_dir)
     return model.load_model(model_path)
@@ -188,7 +187,7 @@ MODEL_ROWS = ["dummy_most_frequent_validation", "dummy_most_frequent_test",
               "logistic_regression_balanced_validation", "logistic_regression_balanced_test"]
 
 
-def evaluation_rows(features: DataFrame, fitted: PipelineModel) -> DataFrame:
+def evaluation_rows(features: DataFrame, fitted: model.SeverityModel) -> DataFrame:
     """Scored validation and test rows of both baselines: (model, label, score, prediction)."""
     evals = features.where(F.col("event_year") >= model.VALIDATION_YEAR).withColumn("split", model.split_of())
     majority = model.majority_baseline(model.training_rows(features)).first()
@@ -204,7 +203,7 @@ def evaluation_rows(features: DataFrame, fitted: PipelineModel) -> DataFrame:
     return dummy.unionByName(logistic)
 
 
-def baseline_metrics_of(features: DataFrame, fitted: PipelineModel) -> DataFrame:
+def baseline_metrics_of(features: DataFrame, fitted: model.SeverityModel) -> DataFrame:
     """The four metric rows (two models on validation and test) in a fixed order."""
     spark = features.sparkSession
     table = metrics.evaluation_table(evaluation_rows(features, fitted), ["model"])

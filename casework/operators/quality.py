@@ -94,8 +94,23 @@ def check_summary(df: DataFrame, layer: str, checks: dict) -> DataFrame:
 def exact_duplicate_rows(df: DataFrame) -> DataFrame:
     """Distinct rows that occur more than once (all columns equal, NULL equal to NULL) with ``copies``.
 
-    A grouped count over every column: map-side partial aggregation collapses
-    the copies of a row inside each partition before the shuffle.
+    Two passes keep the shuffle small: first only a 64-bit hash of every row
+    is grouped, which finds the hashes seen twice or more (copies, plus rare
+    collisions); then only rows with such a hash are grouped by their full
+    content, which settles collisions exactly. Partial aggregation collapses
+    a hot group of copies on the map side in both passes.
     """
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    hashed = df.withColumn("_row_hash", F.xxhash64(*[_hash_input(df, c) for c in df.columns]))
+    repeated = (hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("_row_hash"))
+    return (hashed.join(repeated, "_row_hash", "left_semi").drop("_row_hash")
+            .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
+
+
+def _hash_input(df: DataFrame, name: str) -> F.Column:
+    """A column as hashed for grouping: -0.0 as 0.0 and every NaN alike, as grouping treats them."""
+    c = F.col(f"`{name}`")
+    if df.schema[name].dataType.typeName() in ("double", "float"):
+        return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0.0, F.lit(0.0)).otherwise(c)
+    return c

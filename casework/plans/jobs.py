@@ -1,11 +1,12 @@
 """Multi-step jobs that store tables: ingest, layer builds, report files and the full refresh.
 
 Every job writes complete tables with overwrite semantics, so rerunning a
-job on unchanged input leaves identical tables. Where a later write depends
-on an earlier result that might fail (a strict date parse, a data check), the
-result is materialised first with ``DataFrame.checkpoint()`` in the shared
-checkpoint folder: the failure surfaces before anything is replaced, and the
-lineage is cut so a lost executor does not force recomputing the chain.
+job on unchanged input leaves identical tables. Where a write depends on a
+result that might fail (a strict date parse, a data check), that result is
+established first by a cheap pruned scan, so the failure surfaces before
+anything is replaced. Long chains are cut by reading back written tables, or
+by ``DataFrame.checkpoint()`` in the shared checkpoint folder, so a lost
+executor does not force recomputing them.
 """
 
 from __future__ import annotations
@@ -56,19 +57,25 @@ BUILD_LAYERS = ["staging_strict", "injury_cases", "ml_features_filled"]
 def build_layers_job(raw: DataFrame, out_dir: str) -> DataFrame:
     """Strict staging, cases and filled features, replaced together; no checks.
 
-    The strict parse runs first into a checkpoint, so an unreadable date
-    aborts the job before any stored layer changes.
+    A one-column scan looks for unreadable date text first, so a bad date
+    aborts the job before any stored layer changes. Each layer is then built
+    from the layer written before it, which cuts the lineage and lets each
+    read take only the columns it needs.
     """
     spark = raw.sparkSession
-    ensure_checkpoint_dir(spark)
-    strict = layers.staging_strict(raw).checkpoint(eager=True)
-    frames = {"staging_strict": strict}
-    frames["injury_cases"] = layers.injury_cases(strict)
-    frames["ml_features_filled"] = layers.ml_features_filled(frames["injury_cases"])
+    bad = layers.quarantine_bad_dates(raw.select("event_date")).limit(1).collect()
+    if bad:
+        raise ValueError(f"unreadable event date: {bad[0]['event_date']!r}; no layer was replaced")
+    build = {
+        "staging_strict": lambda: layers.staging_strict(raw),
+        "injury_cases": lambda: layers.injury_cases(spark.read.parquet(join_path(out_dir, "staging_strict"))),
+        "ml_features_filled": lambda: layers.ml_features_filled(
+            spark.read.parquet(join_path(out_dir, "injury_cases"))),
+    }
     counts = []
     for name in BUILD_LAYERS:
         path = join_path(out_dir, name)
-        write_table(frames[name], path)
+        write_table(build[name](), path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "layer string, rows bigint")
 
@@ -101,13 +108,13 @@ def _violations(frame: DataFrame, layer: str) -> DataFrame:
 def validated_build_job(raw: DataFrame, features_path: str, report_dir: str) -> DataFrame:
     """Build staging, cases and features in order, checking each; stop at the first failing layer.
 
-    Each layer is checkpointed once and both its row count and its checks run
-    on that copy. Violating rows of a failed layer are written to
-    ``report_dir``. The stored feature table is replaced only when every
+    Layers are narrow projections of the raw table, so a layer's checks and
+    its row count read only the columns they need from the raw scan instead
+    of materialising the layer. Violating rows of a failed layer are written
+    to ``report_dir``. The stored feature table is replaced only when every
     layer passes.
     """
     spark = raw.sparkSession
-    ensure_checkpoint_dir(spark)
     build = {
         "staging": lambda prev: layers.staging(raw),
         "injury_cases": lambda prev: layers.injury_cases(prev),
@@ -118,7 +125,7 @@ def validated_build_job(raw: DataFrame, features_path: str, report_dir: str) ->
         if failed:
             results.append((layer, "skipped", None))
             continue
-        frame = build[layer](prev).checkpoint(eager=True)
+        frame = build[layer](prev)
         summary = quality.check_summary(frame, layer, quality.LAYER_CHECKS[layer]).collect()
         rows = frame.count()
         passed = all(r["passed"] for r in summary)

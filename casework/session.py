@@ -9,7 +9,6 @@ temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -35,7 +34,9 @@ def build_session(app_name: str = "casework", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -110,11 +111,3 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the output root, for one run's scratch output."""
     return join_path(output_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` if it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -24,7 +24,7 @@ from casework.plans.quality import quality_suite_of
 from casework.schemas import CASE_COLUMNS, FEATURE_COLUMNS, RAW_NAMES
 from casework.session import ensure_checkpoint_dir, join_path, new_run_folder, output_root
 from casework.sources.landed import files_without_rows, landed_report_rows
-from casework.sources.reports import path_exists, write_report_csv
+from casework.sources.reports import path_exists, write_rows_csv
 from casework.sources.tables import (read_landed_files, read_raw_reports, read_report_updates,
                                      write_table)
 
@@ -172,7 +172,7 @@ def eda_reports_job(spark: SparkSession, cases_path: str, report_dir: str) -> Da
     counts = []
     for name, frame in eda_report_frames(cases).items():
         rows = frame.collect()
-        write_report_csv(spark.createDataFrame(rows, frame.schema) if rows else frame, join_path(report_dir, name))
+        write_rows_csv(spark, rows, frame.columns, join_path(report_dir, name))
         counts.append((name, len(rows)))
     return spark.createDataFrame(counts, "report string, rows bigint")
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casework.operators import deliveries, layers, metrics, model
 from casework.plans.layers import FEATURES_CTE_SQL, features_from_dir
 from casework.schemas import CATEGORICAL_PREDICTORS, LABEL
-from casework.session import join_path, new_run_folder
-from casework.sources.reports import read_report_csv, write_report_csv
-from casework.sources.tables import read_report_updates, write_table
+from casework.session import join_path, new_run_folder, output_root
+from casework.sources.reports import file_listing, path_exists, read_report_csv, write_rows_csv
+from casework.sources.tables import read_report_updates, table_path, write_table
 
 TEMPORAL_SPLIT_SIZES_SQL = f"""
 WITH {FEATURES_CTE_SQL},
@@ -142,9 +144,25 @@ def unseen_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.try_divide(F.col("unseen_rows").cast("double"), F.col("rows")).alias("unseen_share")))
 
 
+# Bump when the saved model layout or the fitting rule changes, so older saved models are not reused.
+MODEL_FORMAT = "newton-penalised-intercept-1"
+
+
+def model_path_for(spark: SparkSession, data_dir: str) -> str:
+    """Where the severity model trained on ``data_dir`` is saved.
+
+    The folder name is a digest of the model format and of the raw table's
+    files (path, length, modification time), so a changed input or rule gets
+    a new folder and an unchanged one finds its saved model.
+    """
+    listing = sorted(file_listing(spark, table_path(data_dir, "injury_reports")))
+    digest = hashlib.sha256(repr((MODEL_FORMAT, data_dir, listing)).encode()).hexdigest()[:16]
+    return join_path(output_root(spark), "models", f"severity-{digest}")
+
+
 def fit_and_save(spark: SparkSession, data_dir: str, model_path: str | None = None) -> tuple[model.SeverityModel, str]:
     """Fit the severity model on the training years of ``data_dir`` and save it; returns it and its path."""
-    path = model_path or join_path(new_run_folder(spark, "severity-model"), "model")
+    path = model_path or model_path_for(spark, data_dir)
     fitted = model.fit_severity_model(_train(spark, data_dir))
     model.save_model(fitted, path)
     return fitted, path
@@ -157,9 +175,13 @@ def train_severity_model(spark: SparkSession, data_dir: str, model_path: str | N
 
 
 def _saved_model(spark: SparkSession, data_dir: str, model_path: str | None) -> model.SeverityModel:
-    if model_path is None:
-        _, model_path = fit_and_save(spark, data_dir)
-    return model.load_model(model_path)
+    """The saved model for ``data_dir`` (trained and saved first if there is none yet)."""
+    path = model_path or model_path_for(spark, data_dir)
+    if not path_exists(spark, join_path(path, "coefficients", "_SUCCESS")):
+        if model_path is not None:
+            raise FileNotFoundError(f"no saved severity model at {model_path}")
+        fit_and_save(spark, data_dir, path)
+    return model.load_model(path)
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -213,25 +235,22 @@ def baseline_metrics_of(features: DataFrame, fitted: model.SeverityModel) -> Dat
 
 def baseline_metrics_job(features: DataFrame, model_path: str, csv_path: str) -> DataFrame:
     """Fit and save the logistic model, evaluate both baselines and write the metrics CSV."""
-    fitted = model.fit_severity_model(model.training_rows(features))
-    model.save_model(fitted, model_path)
+    spark = features.sparkSession
+    model.save_model(model.fit_severity_model(model.training_rows(features)), model_path)
     out = baseline_metrics_of(features, model.load_model(model_path))
-    write_report_csv(out, csv_path)
-    return read_report_csv(features.sparkSession, csv_path if csv_path.endswith(".csv") else csv_path + ".csv",
-                           out.schema)
+    rows = out.collect()
+    target = write_rows_csv(spark, rows, out.columns, csv_path)
+    return read_report_csv(spark, target, out.schema)
 
 
 def baseline_model_metrics(spark: SparkSession, data_dir: str, model_path: str | None = None,
                            csv_path: str | None = None) -> DataFrame:
     """Both baselines evaluated on validation and test; the table is also written as one CSV file."""
-    run = new_run_folder(spark, "model-metrics")
-    features = features_from_dir(spark, data_dir)
-    if model_path is None:
-        return baseline_metrics_job(features, join_path(run, "model"),
-                                    csv_path or join_path(run, "baseline_model_metrics"))
-    out = baseline_metrics_of(features, model.load_model(model_path))
-    write_report_csv(out, csv_path or join_path(run, "baseline_model_metrics"))
-    return out
+    out = baseline_metrics_of(features_from_dir(spark, data_dir), _saved_model(spark, data_dir, model_path))
+    rows = out.collect()
+    write_rows_csv(spark, rows, out.columns,
+                   csv_path or join_path(new_run_folder(spark, "model-metrics"), "baseline_model_metrics"))
+    return spark.createDataFrame(rows, out.schema)
 
 
 def logistic_metrics_by_year(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -58,3 +58,53 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of every file under ``path`` (or of ``path`` itself)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out, it = [], fs.listFiles(hpath, True)
+    while it.hasNext():
+        status = it.next()
+        out.append((status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())))
+    return out
+
+
+def _csv_field(value) -> str:
+    if value is None:
+        return ""
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, float):
+        return repr(value)
+    if isinstance(value, (int,)):
+        return str(value)
+    if hasattr(value, "isoformat"):
+        return value.isoformat()
+    text = str(value)
+    if text == "" or text != text.strip() or any(ch in text for ch in ',"\n\r'):
+        return '"' + text.replace('"', '""') + '"'
+    return text
+
+
+def write_rows_csv(spark: SparkSession, rows: list, columns: list[str], path: str) -> str:
+    """Write an already collected, small report as the single CSV file ``path + '.csv'`` (replaced).
+
+    For bounded results (a top-k, one row per year or label) this avoids a
+    Spark write job per report; the file reads back with :func:`read_report_csv`
+    to the same rows: NULL is an empty field, an empty text is ``""``, and
+    text with outer spaces, commas, quotes or line breaks is quoted.
+    """
+    target = path if path.endswith(".csv") else path + ".csv"
+    lines = [",".join(_csv_field(c) for c in columns)]
+    lines += [",".join(_csv_field(v) for v in row) for row in rows]
+    data = ("\n".join(lines) + "\n").encode("utf-8")
+    fs, htarget = _fs(spark, target)
+    stream = fs.create(htarget, True)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+    return target

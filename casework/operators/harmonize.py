@@ -49,10 +49,17 @@ def title_mapping(staged: DataFrame) -> DataFrame:
             .orderBy("code_system", F.col("code").asc_nulls_last(), "title"))
 
 
-def harmonize_titles(staged: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Replace each staging title by its canonical title (joined per system on code and title)."""
+def harmonize_titles(staged: DataFrame, mapping: DataFrame, systems: list[str] | None = None) -> DataFrame:
+    """Replace each staging title by its canonical title (joined per system on code and title).
+
+    The mapping has one row per code and title text, so each join's small
+    side is bounded by the code lists and is broadcast under Spark's size
+    threshold. ``systems`` limits the replacement to some classifications.
+    """
     out = staged
     for name, code, title in HARMONIZED_SYSTEMS:
+        if systems is not None and name not in systems:
+            continue
         m = (mapping.where(F.col("code_system") == name)
              .select(F.col("code").alias(f"_{name}_code"), F.col("title").alias(f"_{name}_title"),
                      F.col("canonical_title").alias(f"_{name}_canonical")))

@@ -417,3 +417,38 @@ def approx_top_employers(spark: SparkSession, data_dir: str, min_share: float =
 def title_harmonization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical title per classification code for every title text seen (before and from 2024)."""
     return harmonize.title_mapping(layers.staging(read_raw_reports(spark, data_dir)))
+
+
+HARMONIZED_SEVERITY_BY_EVENT_TYPE_SQL = f"""
+WITH {STAGED_CTE_SQL},
+c AS (SELECT event_code AS code, event_title AS title,
+             count(*) FILTER (WHERE year(event_date) < 2024) AS rows_before, count(*) AS n
+      FROM staged WHERE event_title IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT code, title,
+             CASE WHEN code IS NULL THEN trim(title)
+                  ELSE first_value(CASE WHEN rows_before > 0 THEN title ELSE trim(title) END)
+                       OVER (PARTITION BY code ORDER BY rows_before DESC, n DESC, title) END AS canonical
+      FROM c),
+h AS (SELECT coalesce(m.canonical, s.event_title) AS event_title,
+             CASE WHEN s.amputation_count > 0 OR s.loss_of_eye_count > 0 THEN 1 ELSE 0 END AS label
+      FROM staged s LEFT JOIN m ON s.event_code IS NOT DISTINCT FROM m.code AND s.event_title = m.title),
+g AS (SELECT event_title, count(*) AS total_cases, CAST(sum(label) AS BIGINT) AS high_severity_cases
+      FROM h WHERE event_title IS NOT NULL GROUP BY 1)
+SELECT event_title, total_cases, high_severity_cases,
+       {_pct('high_severity_cases', 'total_cases')} AS high_severity_rate
+FROM g WHERE total_cases >= 100 ORDER BY high_severity_rate DESC, event_title LIMIT 15
+"""
+
+
+def harmonized_severity_by_event_type(spark: SparkSession, data_dir: str, min_cases: int = 100,
+                                      k: int = 15) -> DataFrame:
+    """Highest high-severity rates per event title after mapping recoded titles to their canonical title.
+
+    From 2024 on the same event category appears under reworded, re-spaced or
+    re-cased titles; joining each (code, title) to its canonical title first
+    puts those cases back into one group per category.
+    """
+    staged = layers.staging(read_raw_reports(spark, data_dir))
+    mapping = harmonize.title_mapping(staged)
+    cases = layers.injury_cases(harmonize.harmonize_titles(staged, mapping, systems=["event"]))
+    return reports.severity_rate(cases, "event_title", min_cases, k)

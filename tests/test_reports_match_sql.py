@@ -49,6 +49,7 @@ CASES = [
     (R.invalid_coordinates, R.INVALID_COORDINATES_SQL, False),
     (R.title_first_seen, R.TITLE_FIRST_SEEN_SQL, False),
     (R.title_variants_by_code, R.TITLE_VARIANTS_BY_CODE_SQL, False),
+    (R.harmonized_severity_by_event_type, R.HARMONIZED_SEVERITY_BY_EVENT_TYPE_SQL, True),
 ]
 
 

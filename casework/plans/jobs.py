@@ -20,7 +20,6 @@ from casework.functions.columns import parse_date_lenient
 from casework.operators import deliveries, layers, quality, reports
 from casework.operators import profile as profiles
 from casework.plans import model as model_plans
-from casework.plans.quality import quality_suite_of
 from casework.schemas import CASE_COLUMNS, FEATURE_COLUMNS, RAW_NAMES
 from casework.session import ensure_checkpoint_dir, join_path, new_run_folder, output_root
 from casework.sources.landed import files_without_rows, landed_report_rows

@@ -1,9 +1,10 @@
 """Report sink: one CSV file per aggregated report, header first, row order and white space kept.
 
-Only aggregated results (a handful to a few thousand rows) are written this
-way; they are coalesced into one partition so the file keeps the report's
-order. Spark's CSV writer trims outer spaces by default, which would merge
-titles that differ only by a leading space, so trimming is switched off.
+Only bounded, aggregated results (a top-k, one row per label, year or
+column) are written this way: the report is collected once and its file is
+written through the cluster file system, replacing the previous file's
+content. Titles that differ only by a leading space stay distinct, because
+text with outer spaces is quoted and the reader keeps white space.
 """
 
 from __future__ import annotations
@@ -26,31 +27,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def write_report_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as the single CSV file ``path + '.csv'`` (replacing it) and return the file path.
-
-    Spark writes a folder of part files; the single part is then renamed to
-    the report's file name and the folder, made by this call, is removed.
-    """
-    spark = df.sparkSession
-    target = path if path.endswith(".csv") else path + ".csv"
-    folder = target[: -len(".csv")] + "._parts"
-    (df.coalesce(1).write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder))
-    fs, hfolder = _fs(spark, folder)
-    parts = [s.getPath() for s in fs.listStatus(hfolder) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
-    _, htarget = _fs(spark, target)
-    if fs.exists(htarget):
-        fs.delete(htarget, False)
-    if not fs.rename(parts[0], htarget):
-        raise RuntimeError(f"could not move the report file to {target}")
-    fs.delete(hfolder, True)
-    return target
-
-
 def read_report_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a report written by :func:`write_report_csv` with its known schema."""
+    """Read a report written by :func:`write_rows_csv` with its known schema."""
     return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
 
 

@@ -7,12 +7,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casework.operators import deliveries, layers, metrics, model
+from casework.operators import deliveries, harmonize, layers, metrics, model
 from casework.plans.layers import FEATURES_CTE_SQL, features_from_dir
 from casework.schemas import CATEGORICAL_PREDICTORS, LABEL
 from casework.session import join_path, new_run_folder, output_root
 from casework.sources.reports import file_listing, path_exists, read_report_csv, write_rows_csv
-from casework.sources.tables import read_report_updates, table_path, write_table
+from casework.sources.tables import read_raw_reports, read_report_updates, table_path, write_table
 
 TEMPORAL_SPLIT_SIZES_SQL = f"""
 WITH {FEATURES_CTE_SQL},
@@ -263,3 +263,26 @@ def logistic_metrics_by_year(spark: SparkSession, data_dir: str, model_path: str
         F.count_if(F.col("prediction") == 1).cast("long").alias("predicted_positives"))
     ranks = metrics.ranking_metrics(scored, ["event_year"]).select("event_year", "roc_auc")
     return counts.join(ranks, "event_year", "left").orderBy("event_year")
+
+
+def harmonized_features_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with every title mapped to its code's canonical title first.
+
+    The mapping is learned from classification codes and title texts only,
+    never from labels, so using it for all years leaks nothing into training.
+    """
+    staged = layers.staging(read_raw_reports(spark, data_dir))
+    mapping = harmonize.title_mapping(staged)
+    return layers.ml_features(layers.injury_cases(harmonize.harmonize_titles(staged, mapping)))
+
+
+def harmonized_baseline_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both baselines trained and evaluated on harmonised titles, in the rows of the plain evaluation.
+
+    Comparing with :func:`baseline_model_metrics` shows how much of the
+    test-year loss of the logistic model comes from the 2024 title recoding.
+    """
+    features = harmonized_features_from_dir(spark, data_dir)
+    fitted = model.fit_severity_model(model.training_rows(features))
+    out = baseline_metrics_of(features, fitted)
+    return spark.createDataFrame(out.collect(), out.schema)

@@ -154,3 +154,15 @@ def files_without_rows(landed: DataFrame, rows: DataFrame) -> DataFrame:
     """Landed paths that contributed no rows (for example archives without a ``.csv`` member)."""
     seen = rows.select(F.col("source_path").alias("path")).distinct()
     return landed.select("path").join(seen, "path", "left_anti")
+
+
+def read_report_files(spark, path: str, recursive: bool = True) -> DataFrame:
+    """Typed report rows of delivery files (ZIP or CSV) stored under ``path``.
+
+    Spark's binary-file source lists and reads the files, one file per row and
+    files spread over tasks; the same decoder as for a landed-file table then
+    turns each into rows.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+               .load(path).select(F.col("path"), "modificationTime", "length", "content"))
+    return landed_report_rows(listing)

@@ -57,3 +57,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+    """Publish a layer: as a temporary view (``kind="view"``), or stored at ``path`` and read back (``"table"``).
+
+    Views stay lazy, so chained layers still compile into one stage; a stored
+    table is fully replaced and cuts the lineage for everything read from it.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        if path is None:
+            raise ValueError("a stored table needs a path")
+        write_table(df, path)
+        return df.sparkSession.read.parquet(path)
+    raise ValueError(f"unknown kind {kind!r}; use 'view' or 'table'")

@@ -99,6 +99,7 @@ def test_streams_resume_after_a_stop(spark, sf_small, tmp_path):
         feed = streams.delivery_stream(spark, str(source) + "/*", file_glob="*.parquet")
         streams.run_to_end(streams.stage_delivery_stream(feed, str(state / "staged"), str(state / "c1")))
         streams.run_to_end(streams.employer_severity_stream(feed, str(state / "employers"), str(state / "c2")))
+        streams.run_to_end(streams.monthly_case_count_stream(feed, str(state / "monthly"), str(state / "c3")))
 
     run()
     updates.where(F.col("delivery_id") > cut).write.parquet(str(source / "part2"))
@@ -115,3 +116,12 @@ def test_streams_resume_after_a_stop(spark, sf_small, tmp_path):
              .agg(F.count(F.lit(1)).alias("reports"), F.count(label).alias("high_severity_reports")))
     counted = streams.latest_version(spark, str(state / "employers"))
     assert rows_of(counted) == rows_of(batch)
+
+    monthly = spark.read.parquet(str(state / "monthly"))
+    lines = deliveries.distinct_lines(updates).withColumn("d", layers.parse_date_lenient("event_date"))
+    late = F.datediff(F.to_date("delivered_at"), F.col("d")) > 365
+    label = (F.coalesce("amputation", F.lit(0.0)) > 0) | (F.coalesce("loss_of_eye", F.lit(0.0)) > 0)
+    expected_monthly = (lines.where(F.col("d").isNotNull()).groupBy(F.trunc("d", "month").alias("event_month"))
+                        .agg(F.count_if(~late).alias("on_time_lines"), F.count_if(~late & label).alias("h"),
+                             F.count_if(late).alias("late_lines")))
+    assert rows_of(monthly) == rows_of(expected_monthly)

@@ -124,3 +124,13 @@ def test_landed_table_matches_a_direct_parse(spark, sf_small):
 
 def _sort_key(values: tuple) -> tuple:
     return tuple("" if v is None else v for v in values)
+
+
+def test_files_on_storage_read_like_landed_rows(spark, tmp_path):
+    folder = tmp_path / "landing" / "2024"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text(HEADER + "\n" + line(id="1", employer="E1") + "\n")
+    (folder / "b.zip").write_bytes(zipped([("x.csv", HEADER + "\n" + line(id="2", employer="E2") + "\n")]))
+    from casework.sources.landed import read_report_files
+    got = sorted((r.id, r.employer) for r in read_report_files(spark, str(tmp_path / "landing")).collect())
+    assert got == [(1, "E1"), (2, "E2")]

@@ -110,3 +110,12 @@ def test_validated_build_writes_features_when_clean(spark, tmp_path):
     stored = spark.read.parquet(features)
     assert stored.count() == 5
     assert sorted(p.name for p in (tmp_path / "features").iterdir() if p.name.startswith("event_year="))
+
+
+def test_materialize_as_view_or_table(spark, tmp_path):
+    from casework.sources.tables import materialize
+    staged = layers.staging(edge_table(spark))
+    view = materialize(staged, "staging_edge_rows")
+    assert spark.table("staging_edge_rows").count() == view.count() == 9
+    table = materialize(staged, "staging_edge_rows", "table", str(tmp_path / "staging"))
+    assert table.count() == 9 and table.columns == staged.columns

@@ -61,3 +61,19 @@ def test_matches_sql_mid(spark, sf_mid, query, sql, ordered):
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_odd(spark, odd_dir, query, sql, ordered):
     assert_same(query(spark, odd_dir), odd_dir, sql, ordered=ordered)
+
+
+def test_raw_date_range_with_a_format_follows_the_staging_rule(spark, sf_mid):
+    from casework.operators import layers as ops
+    from casework.sources.tables import read_raw_reports
+    got = R.raw_date_range(spark, sf_mid, "M/d/yyyy").first()
+    staged = ops.staging(read_raw_reports(spark, sf_mid)).agg({"event_date": "min"}).first()[0]
+    assert got.min_event_date == staged and got.max_event_date is not None
+    plain = R.raw_date_range(spark, sf_mid).first()
+    assert plain.min_event_date is not None
+
+
+def test_preview_rows_can_narrow_columns(spark, sf_mid):
+    full = R.preview_rows(spark, sf_mid, n=3).collect()
+    narrow = R.preview_rows(spark, sf_mid, n=3, columns=["incident_id", "event_date"]).collect()
+    assert [(r.incident_id, r.event_date) for r in full] == [tuple(r) for r in narrow]

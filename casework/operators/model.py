@@ -128,11 +128,18 @@ def preprocessing_stages(medians: dict[str, float | None]):
     return [impute, index]
 
 
-def _medians_dict(train: DataFrame) -> dict[str, float | None]:
-    return {r["column_name"]: r["median"] for r in training_medians(train).collect()}
-
-
-def weighted_training_rows(train: DataFrame) -> tuple[DataFrame, float]:
+def training_facts(train: DataFrame) -> tuple[dict[str, float | None], dict[int, int]]:
+    """Training medians of the numeric predictors and rows per label, from one aggregation."""
+    row = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in NUMERIC_PREDICTORS],
+                    F.count_if(F.col(LABEL) == 0).alias("n0"), F.count_if(F.col(LABEL) == 1).alias("n1"),
+                    F.count_if(F.col(LABEL).isNotNull() & ~F.col(LABEL).isin(0, 1)).alias("other")).first()
+    if row["other"]:
+        raise ValueError("training labels must be 0 or 1")
+    counts = {label: int(row[f"n{label}"]) for label in (0, 1) if row[f"n{label}"]}
+    return {c: row[c] for c in NUMERIC_PREDICTORS}, counts
+
+
+def weighted_training_rows(train: DataFrame, counts: dict[int, int] | None = None) -> tuple[DataFrame, float]:
     """Distinct training patterns with a 0/1 label and summed balanced class weights.
 
     Identical (predictors, label) rows contribute identical loss terms, so they
@@ -140,7 +147,7 @@ def weighted_training_rows(train: DataFrame) -> tuple[DataFrame, float]:
     the weighted objective is unchanged and every optimiser pass reads fewer
     rows. Returns the rows and the total weight (the number of training rows).
     """
-    counts = class_counts(train)
+    counts = counts if counts is not None else class_counts(train)
     if len(counts) < 2:
         raise ValueError(f"training rows hold a single class {sorted(counts)}; a classifier needs both")
     n = sum(counts.values())
@@ -297,7 +304,7 @@ def _newton_terms(rows: DataFrame, theta: np.ndarray, slots: int):
     return total, (k[is_grad], v[is_grad]), (k[is_hess], l[is_hess], v[is_hess])
 
 
-def fit_severity_model(train: DataFrame, max_iter: int = 50, tol: float = 1e-9) -> SeverityModel:
+def fit_severity_model(train: DataFrame, max_iter: int = 50, tol: float = 1e-6) -> SeverityModel:
     """Fit preprocessing on training rows, then minimise the penalised weighted loss by Newton's method.
 
     Each Newton step needs the gradient and Hessian of the data term, which
@@ -306,8 +313,9 @@ def fit_severity_model(train: DataFrame, max_iter: int = 50, tol: float = 1e-9)
     strongly convex (the penalty adds the identity), so a step that does not
     lower it is halved until it does.
     """
-    medians = _medians_dict(train)
-    rows, _ = weighted_training_rows(train)
+    medians, counts = training_facts(train)
+    rows, _ = weighted_training_rows(train, counts)
+    rows = rows.persist()
     preprocessing = Pipeline(stages=preprocessing_stages(medians)).fit(rows)
     model = SeverityModel(preprocessing, [])
     dim = model.width + 1
@@ -315,6 +323,7 @@ def fit_severity_model(train: DataFrame, max_iter: int = 50, tol: float = 1e-9)
     prepared = (model.slots(rows)
                 .select(*[f"p{i}" for i in range(slots)], *[f"v{i}" for i in range(slots)], "label", "weight")
                 .persist())
+    rows.unpersist()
     try:
         theta = np.zeros(dim)
         best = None

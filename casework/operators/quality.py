@@ -31,11 +31,15 @@ SUMMARY_COLUMNS = ["layer", "check", "column_name", "failures", "passed"]
 
 
 def not_null_violations(df: DataFrame, layer: str, columns: list[str]) -> DataFrame:
-    """One row per row and NULL column among ``columns``: (layer, column_name, incident_id, event_date)."""
-    parts = [df.where(F.col(c).isNull())
-             .select(F.lit(layer).alias("layer"), F.lit(c).alias("column_name"), "incident_id", "event_date")
-             for c in columns]
-    return reduce(DataFrame.unionByName, parts)
+    """One row per row and NULL column among ``columns``: (layer, column_name, incident_id, event_date).
+
+    A single pass: each row lists the names of its NULL columns, which are
+    exploded, so the layer is scanned once however many columns are checked.
+    """
+    failing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]), lambda x: x.isNotNull())
+    return (df.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns]))
+            .select(F.lit(layer).alias("layer"), F.explode(failing).alias("column_name"), "incident_id",
+                    "event_date"))
 
 
 def accepted_value_violations(df: DataFrame, layer: str, column: str, values: list) -> DataFrame:

@@ -87,16 +87,17 @@ def quality_suite_of(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eleven declared checks over staging, cases and features, one summary row each."""
-    return quality_suite_of(build_layer_frames(read_raw_reports(spark, data_dir)))
+    """The eleven declared checks over staging, cases and features, one summary row each.
+
+    Staging, cases and features hold the same rows with the same key and
+    label values, so all checks run on one scan of the case layer.
+    """
+    return quality.shared_check_summary(build_layer_frames(read_raw_reports(spark, data_dir))["injury_cases"])
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every layer row that breaks a declared not-null check."""
-    frames = build_layer_frames(read_raw_reports(spark, data_dir))
-    parts = [quality.not_null_violations(frames[layer], layer, checks["not_null"])
-             for layer, checks in quality.LAYER_CHECKS.items()]
-    return reduce(DataFrame.unionByName, parts)
+    """Every layer row that breaks a declared not-null check, from one pass over the case layer."""
+    return quality.shared_not_null_violations(build_layer_frames(read_raw_reports(spark, data_dir))["injury_cases"])
 
 
 def accepted_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:

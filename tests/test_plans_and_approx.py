@@ -79,3 +79,9 @@ def test_title_mapping_is_one_canonical_title_per_code(spark, sf_mid):
     assert recoded.where("title = canonical_title").count() == 0
     harmonized = harmonize.harmonize_titles(staged, mapping)
     assert harmonized.count() == staged.count()
+
+
+def test_check_suite_shares_scans_across_layers(spark, sf_mid):
+    from casework.plans import quality as Q
+    assert physical_plan(Q.quality_suite(spark, sf_mid)).count("FileScan parquet") <= 2
+    assert physical_plan(Q.not_null_violations(spark, sf_mid)).count("FileScan parquet") == 1

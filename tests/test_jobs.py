@@ -114,7 +114,7 @@ def test_streams_resume_after_a_stop(spark, sf_small, tmp_path):
     batch = (newest.where(F.col("employer").isNotNull() & month.isNotNull())
              .groupBy("employer", month.alias("event_month"))
              .agg(F.count(F.lit(1)).alias("reports"), F.count(label).alias("high_severity_reports")))
-    counted = streams.latest_version(spark, str(state / "employers"))
+    counted = streams.employer_counts(spark, str(state / "employers"))
     assert rows_of(counted) == rows_of(batch)
 
     monthly = spark.read.parquet(str(state / "monthly"))

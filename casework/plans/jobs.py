@@ -21,7 +21,7 @@ from casework.operators import deliveries, layers, quality, reports
 from casework.operators import profile as profiles
 from casework.plans import model as model_plans
 from casework.schemas import CASE_COLUMNS, FEATURE_COLUMNS, RAW_NAMES
-from casework.session import ensure_checkpoint_dir, join_path, new_run_folder, output_root
+from casework.session import ensure_checkpoint_dir, join_path, new_run_folder, output_root, session_conf
 from casework.sources.landed import files_without_rows, landed_report_rows
 from casework.sources.reports import path_exists, write_rows_csv
 from casework.sources.tables import (read_landed_files, read_raw_reports, read_report_updates,
@@ -30,11 +30,20 @@ from casework.sources.tables import (read_landed_files, read_raw_reports, read_r
 # --------------------------------------------------------------------------- ingest
 
 
+# Each input row of the file decoder holds a whole file, so batches stay a few files small and
+# binary values may exceed 2 GiB.
+LANDED_DECODE_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "8",
+    "spark.sql.execution.arrow.useLargeVarTypes": "true",
+}
+
+
 def ingest_landed(landed: DataFrame, table_path: str) -> tuple[DataFrame, DataFrame]:
     """Parse landed files into the raw table at ``table_path`` (replaced); return it and the empty files."""
     spark = landed.sparkSession
     rows = landed_report_rows(landed)
-    write_table(rows, table_path)
+    with session_conf(spark, LANDED_DECODE_SETTINGS):
+        write_table(rows, table_path)
     stored = spark.read.parquet(table_path)
     empty = files_without_rows(landed, stored)
     write_table(empty, table_path + "_empty_files")

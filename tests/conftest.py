@@ -54,7 +54,9 @@ def duck(data_dir: str):
     con = duckdb.connect()
     for name in PROJECT_TABLES:
         path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
+        if path.is_dir():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+        elif path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 

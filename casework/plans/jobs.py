@@ -103,7 +103,9 @@ def _violations(frame: DataFrame, layer: str) -> DataFrame:
     parts = [quality.not_null_violations(frame, layer, checks["not_null"])
              .select("layer", F.lit("not_null").alias("check"), "column_name", "incident_id", "event_date")]
     for keys in checks["unique"]:
-        parts.append(frame.join(quality.duplicate_key_violations(frame, keys).select(*keys), keys, "left_semi")
+        dups = quality.duplicate_key_violations(frame, keys).select(*[F.col(k).alias(f"_dup_{k}") for k in keys])
+        same_key = reduce(lambda a, b: a & b, [frame[k].eqNullSafe(dups[f"_dup_{k}"]) for k in keys])
+        parts.append(frame.join(dups, same_key, "left_semi")
                      .select(F.lit(layer).alias("layer"), F.lit("unique_combination").alias("check"),
                              F.lit(", ".join(keys)).alias("column_name"), "incident_id", "event_date"))
     for col, values in checks["accepted_values"].items():

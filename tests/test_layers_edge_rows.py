@@ -119,3 +119,13 @@ def test_materialize_as_view_or_table(spark, tmp_path):
     assert spark.table("staging_edge_rows").count() == view.count() == 9
     table = materialize(staged, "staging_edge_rows", "table", str(tmp_path / "staging"))
     assert table.count() == 9 and table.columns == staged.columns
+
+
+def test_violation_report_lists_rows_of_duplicate_null_keys(spark, tmp_path):
+    raw = edge_table(spark)
+    doubled = raw.unionByName(raw.where("id IS NULL"))
+    validated_build_job(doubled, str(tmp_path / "features"), str(tmp_path / "report"))
+    report = spark.read.parquet(str(tmp_path / "report" / "staging_violations"))
+    unique = report.where("check = 'unique_combination'")
+    assert unique.where("incident_id IS NULL").count() == 2
+    assert unique.where("incident_id = '5'").count() == 2

@@ -7,6 +7,8 @@ with millions of employers costs the same memory as one with ten.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,10 @@ def frequent_values(df: DataFrame, column: str, min_share: float = 0.01) -> Data
     below it. The row total is a scalar subquery computed once and compared
     against each group; no join or global window is needed.
     """
+    share = Fraction(min_share).limit_denominator(1_000_000)
     total = df.select(F.count(F.lit(1))).scalar()
     counts = (df.where(F.col(column).isNotNull())
               .groupBy(column).agg(F.count(F.lit(1)).alias("cases_estimate")))
-    return (counts.where(F.col("cases_estimate") >= F.lit(min_share) * total)
-            .orderBy(F.col("cases_estimate").desc(), F.col(column).asc()))
+    # Compare in integers (count * q >= p * total) so a value on exactly the threshold is kept.
+    enough = F.col("cases_estimate") * F.lit(share.denominator) >= F.lit(share.numerator) * total
+    return counts.where(enough).orderBy(F.col("cases_estimate").desc(), F.col(column).asc())

@@ -20,6 +20,7 @@ from casework.functions.columns import parse_date_lenient
 from casework.operators import deliveries, layers, quality, reports
 from casework.operators import profile as profiles
 from casework.plans import model as model_plans
+from casework.plans.layers import CASES_CTE_SQL
 from casework.schemas import CASE_COLUMNS, FEATURE_COLUMNS, RAW_NAMES
 from casework.session import ensure_checkpoint_dir, join_path, new_run_folder, output_root, session_conf
 from casework.sources.landed import files_without_rows, landed_report_rows
@@ -27,6 +28,52 @@ from casework.sources.reports import path_exists, write_rows_csv
 from casework.sources.tables import (read_landed_files, read_raw_reports, read_report_updates,
                                      write_table)
 
+# --------------------------------------------------------------------------- reference SQL
+
+# Layer statuses of the validated build: staging fails on NULL keys or repeated key pairs; cases and
+# features (the same rows and values) fail on NULL keys or labels, or labels outside 0 and 1.
+VALIDATED_BUILD_SQL = f"""
+WITH {CASES_CTE_SQL},
+st AS (SELECT count(*) AS n, count(*) FILTER (WHERE incident_id IS NULL OR event_date IS NULL) AS bad FROM staged),
+dup AS (SELECT count(*) AS d FROM (SELECT 1 FROM staged GROUP BY incident_id, event_date HAVING count(*) > 1)),
+ca AS (SELECT count(*) AS n,
+              count(*) FILTER (WHERE incident_id IS NULL OR event_date IS NULL OR high_severity_outcome IS NULL
+                               OR high_severity_outcome NOT IN (0, 1)) AS bad FROM cases),
+s AS (SELECT (SELECT bad FROM st) + (SELECT d FROM dup) = 0 AS ok_staging, (SELECT bad FROM ca) = 0 AS ok_cases)
+SELECT 'staging' AS layer, CASE WHEN ok_staging THEN 'pass' ELSE 'fail' END AS status,
+       (SELECT n FROM st) AS rows FROM s
+UNION ALL SELECT 'injury_cases', CASE WHEN NOT ok_staging THEN 'skipped' WHEN ok_cases THEN 'pass' ELSE 'fail' END,
+       CASE WHEN ok_staging THEN (SELECT n FROM ca) END FROM s
+UNION ALL SELECT 'ml_features', CASE WHEN NOT (ok_staging AND ok_cases) THEN 'skipped' ELSE 'pass' END,
+       CASE WHEN ok_staging AND ok_cases THEN (SELECT n FROM ca) END FROM s
+"""
+
+
+def _top_rows(column: str, k: int) -> str:
+    return f"(SELECT least({k}, count(DISTINCT {column})) FROM cases)"
+
+
+def _rate_rows(column: str, min_cases: int, k: int) -> str:
+    return (f"(SELECT least({k}, count(*)) FROM (SELECT {column} FROM cases WHERE {column} IS NOT NULL "
+            f"GROUP BY 1 HAVING count(*) >= {min_cases}))")
+
+
+# Row count of each of the ten exploratory reports.
+EDA_REPORTS_SQL = f"""
+WITH {CASES_CTE_SQL}
+SELECT 'target_distribution' AS report,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT high_severity_outcome FROM cases)) AS BIGINT) AS rows
+UNION ALL SELECT 'cases_by_year', (SELECT count(*) FROM (SELECT DISTINCT event_year FROM cases))
+UNION ALL SELECT 'date_range', 1
+UNION ALL SELECT 'missing_values', {len(CASE_COLUMNS)}
+UNION ALL SELECT 'top_states', {_top_rows('state', 15)}
+UNION ALL SELECT 'top_event_types', {_top_rows('event_title', 15)}
+UNION ALL SELECT 'top_body_parts', {_top_rows('body_part_title', 15)}
+UNION ALL SELECT 'top_sources', {_top_rows('source_title', 15)}
+UNION ALL SELECT 'high_severity_by_event_type', {_rate_rows('event_title', 100, 15)}
+UNION ALL SELECT 'high_severity_by_body_part', {_rate_rows('body_part_title', 100, 15)}
+"""
+
 # --------------------------------------------------------------------------- ingest
 
 

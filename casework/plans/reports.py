@@ -452,3 +452,28 @@ def harmonized_severity_by_event_type(spark: SparkSession, data_dir: str, min_ca
     mapping = harmonize.title_mapping(staged)
     cases = layers.injury_cases(harmonize.harmonize_titles(staged, mapping, systems=["event"]))
     return reports.severity_rate(cases, "event_title", min_cases, k)
+
+
+APPROX_TOP_EMPLOYERS_SQL = f"""
+WITH {CASES_CTE_SQL},
+g AS (SELECT employer, count(*) AS cases_estimate FROM cases WHERE employer IS NOT NULL GROUP BY 1)
+SELECT employer, cases_estimate FROM g WHERE cases_estimate * 100 >= (SELECT count(*) FROM cases)
+ORDER BY cases_estimate DESC, employer
+"""
+
+_TITLE_PAIRS = " UNION ALL ".join(
+    f"SELECT '{name}' AS code_system, CAST({code} AS BIGINT) AS code, {title} AS title, year(event_date) AS y "
+    f"FROM staged" for name, code, title in harmonize.HARMONIZED_SYSTEMS)
+
+TITLE_HARMONIZATION_SQL = f"""
+WITH {STAGED_CTE_SQL},
+s AS ({_TITLE_PAIRS}),
+c AS (SELECT code_system, code, title, count(*) FILTER (WHERE y < 2024) AS rows_before, count(*) AS n
+      FROM s WHERE title IS NOT NULL GROUP BY 1, 2, 3)
+SELECT code_system, code, title,
+       CASE WHEN code IS NULL THEN trim(title)
+            ELSE first_value(CASE WHEN rows_before > 0 THEN title ELSE trim(title) END)
+                 OVER (PARTITION BY code_system, code ORDER BY rows_before DESC, n DESC, title) END AS canonical_title,
+       rows_before, n - rows_before AS rows_from
+FROM c ORDER BY code_system, code NULLS LAST, title
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from casework.plans import jobs as J
 from casework.plans import layers as L
 from casework.plans import reports as R
 from tests.conftest import assert_same
@@ -50,6 +51,10 @@ CASES = [
     (R.title_first_seen, R.TITLE_FIRST_SEEN_SQL, False),
     (R.title_variants_by_code, R.TITLE_VARIANTS_BY_CODE_SQL, False),
     (R.harmonized_severity_by_event_type, R.HARMONIZED_SEVERITY_BY_EVENT_TYPE_SQL, True),
+    (R.approx_top_employers, R.APPROX_TOP_EMPLOYERS_SQL, True),
+    (R.title_harmonization, R.TITLE_HARMONIZATION_SQL, False),
+    (J.validated_build, J.VALIDATED_BUILD_SQL, False),
+    (J.eda_reports, J.EDA_REPORTS_SQL, False),
 ]
 
 

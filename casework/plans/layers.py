@@ -147,9 +147,16 @@ def ml_features_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_dates(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Store the raw rows with unreadable date text in a quarantine table and return them."""
+    """Set aside raw rows with unreadable date text and let the rest proceed to staging.
+
+    The quarantined rows are stored at ``out_path`` and returned; the other
+    rows go through strict staging, which can no longer fail on a date, into
+    ``out_path + "_staging"``.
+    """
     path = out_path or join_path(output_root(spark), "quarantine_bad_dates")
-    write_table(layers.quarantine_bad_dates(read_raw_reports(spark, data_dir)), path)
+    raw = read_raw_reports(spark, data_dir)
+    write_table(layers.quarantine_bad_dates(raw), path)
+    write_table(layers.staging_strict(layers.without_bad_dates(raw)), path + "_staging")
     return spark.read.parquet(path)
 
 

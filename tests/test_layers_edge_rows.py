@@ -129,3 +129,13 @@ def test_violation_report_lists_rows_of_duplicate_null_keys(spark, tmp_path):
     unique = report.where("check = 'unique_combination'")
     assert unique.where("incident_id IS NULL").count() == 2
     assert unique.where("incident_id = '5'").count() == 2
+
+
+def test_quarantine_job_lets_the_rest_proceed(spark, sf_small, tmp_path):
+    from casework.plans.layers import quarantine_bad_dates
+    from casework.sources.tables import read_raw_reports
+    out = str(tmp_path / "quarantine")
+    bad = quarantine_bad_dates(spark, sf_small, out)
+    staged = spark.read.parquet(out + "_staging")
+    raw = read_raw_reports(spark, sf_small)
+    assert bad.count() + staged.count() + raw.where("event_date IS NULL").count() == raw.count()

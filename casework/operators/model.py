@@ -323,6 +323,7 @@ def fit_severity_model(train: DataFrame, max_iter: int = 50, tol: float = 1e-6)
     prepared = (model.slots(rows)
                 .select(*[f"p{i}" for i in range(slots)], *[f"v{i}" for i in range(slots)], "label", "weight")
                 .persist())
+    prepared.count()
     rows.unpersist()
     try:
         theta = np.zeros(dim)

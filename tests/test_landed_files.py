@@ -12,7 +12,7 @@ import zipfile
 import pandas as pd
 import pytest
 
-from casework.schemas import LANDED_FILE_SCHEMA, NULL_TOKENS, RAW_NAMES
+from casework.schemas import LANDED_FILE_SCHEMA, NULL_TOKENS, RAW_COLUMNS, RAW_NAMES
 from casework.sources.landed import files_without_rows, header_to_column, landed_report_rows
 from casework.sources.tables import read_landed_files
 
@@ -98,11 +98,11 @@ def test_malformed_files_fail_naming_the_path(spark, path, content):
         landed_report_rows(landed(spark, [(path, content)])).collect()
 
 
-def test_landed_table_matches_a_direct_parse(spark, sf_small):
-    """Every landed file of the small data folder, read with pandas on the driver, gives the same rows."""
-    files = read_landed_files(spark, sf_small).collect()
+def test_landed_table_matches_a_direct_parse(spark, sf_mid):
+    """Every landed file, read independently with pandas on the driver, gives the same typed rows."""
+    kinds = dict(RAW_COLUMNS)
     expected = []
-    for f in files:
+    for f in read_landed_files(spark, sf_mid).collect():
         data = bytes(f.content)
         if f.path.endswith(".zip"):
             with zipfile.ZipFile(io.BytesIO(data)) as z:
@@ -113,17 +113,25 @@ def test_landed_table_matches_a_direct_parse(spark, sf_small):
         frame = pd.read_csv(io.BytesIO(data), dtype=str, keep_default_na=False)
         frame.columns = [header_to_column(c) for c in frame.columns]
         for rec in frame.to_dict("records"):
-            expected.append((rec.get("id") if rec.get("id") not in NULL_TOKENS else None,
-                             rec.get("employer") if rec.get("employer") not in NULL_TOKENS else None,
-                             rec.get("final_narrative") if rec.get("final_narrative") not in NULL_TOKENS else None,
-                             f.path))
-    got = [(None if r.id is None else str(r.id), r.employer, r.final_narrative, r.source_path)
-           for r in landed_report_rows(read_landed_files(spark, sf_small)).collect()]
+            row = []
+            for name in RAW_NAMES:
+                text = rec.get(name)
+                if text is None or text in NULL_TOKENS:
+                    row.append(None)
+                elif kinds[name] == "double":
+                    row.append(float(text))
+                elif kinds[name] == "bigint":
+                    row.append(int(float(text)) if "." in text else int(text))
+                else:
+                    row.append(text)
+            expected.append(tuple(row) + (f.path,))
+    got = [tuple(r) for r in landed_report_rows(read_landed_files(spark, sf_mid)).collect()]
+    assert len(got) == len(expected)
     assert sorted(got, key=_sort_key) == sorted(expected, key=_sort_key)
 
 
 def _sort_key(values: tuple) -> tuple:
-    return tuple("" if v is None else v for v in values)
+    return tuple(("", "") if v is None else (type(v).__name__, str(v)) for v in values)
 
 
 def test_files_on_storage_read_like_landed_rows(spark, tmp_path):

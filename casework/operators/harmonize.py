@@ -69,3 +69,46 @@ def harmonize_titles(staged: DataFrame, mapping: DataFrame, systems: list[str] |
                .withColumn(title, F.coalesce(F.col(f"_{name}_canonical"), F.col(title)))
                .drop(f"_{name}_code", f"_{name}_title", f"_{name}_canonical"))
     return out
+
+
+# Employer names are matched on a key: case-folded, outer spaces and punctuation removed, these
+# abbreviations spelled out, and these legal-form words dropped from the end of the name.
+EMPLOYER_ABBREVIATIONS = {"svc": "service", "svcs": "services", "mfg": "manufacturing", "bros": "brothers",
+                          "intl": "international"}
+LEGAL_FORM_WORDS = ["inc", "incorporated", "llc", "ltd", "limited", "corp", "corporation", "co", "company"]
+
+
+def employer_key(name: F.Column | str) -> F.Column:
+    """Matching key of an employer name (NULL stays NULL); see the word lists above."""
+    text = F.lower(F.trim(F.col(name) if isinstance(name, str) else name))
+    text = F.regexp_replace(text, r"[.,'’]", "")
+    text = F.regexp_replace(text, r"\s+", " ")
+    for short, full in EMPLOYER_ABBREVIATIONS.items():
+        text = F.regexp_replace(text, rf"\b{short}\b", full)
+    text = F.regexp_replace(text, r"( (" + "|".join(LEGAL_FORM_WORDS) + r"))+$", "")
+    return F.trim(text)
+
+
+def employer_variants(cases: DataFrame) -> DataFrame:
+    """Per employer text: its key, the key's canonical spelling (its most frequent text) and counts.
+
+    Only grouped rows (one per distinct text) are ranked, so a hot employer
+    costs one row per spelling, not one per report.
+    """
+    variants = (cases.where(F.col("employer").isNotNull())
+                .groupBy("employer", employer_key("employer").alias("employer_key"))
+                .agg(F.count(F.lit(1)).alias("rows"), F.sum("high_severity_outcome").cast("long").alias("high")))
+    ranked = Window.partitionBy("employer_key").orderBy(F.col("rows").desc(), F.col("employer").asc())
+    return variants.withColumn("canonical_employer", F.first("employer").over(ranked))
+
+
+def harmonized_top_employers(cases: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` employers with most reports after merging spelling variants, with high-severity counts."""
+    variants = employer_variants(cases)
+    return (variants.groupBy("employer_key")
+            .agg(F.first("canonical_employer").alias("employer"), F.sum("rows").alias("cases"),
+                 F.sum("high").cast("long").alias("high_severity_cases"),
+                 F.count(F.lit(1)).cast("long").alias("spellings"))
+            .select("employer", "cases", "high_severity_cases", "spellings")
+            .orderBy(F.col("cases").desc(), F.col("employer").asc())
+            .limit(k))

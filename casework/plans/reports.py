@@ -477,3 +477,46 @@ SELECT code_system, code, title,
        rows_before, n - rows_before AS rows_from
 FROM c ORDER BY code_system, code NULLS LAST, title
 """
+
+
+_EMPLOYER_KEY_SQL = "lower(trim(employer))"
+_EMPLOYER_KEY_SQL = f"regexp_replace({_EMPLOYER_KEY_SQL}, '[.,''’]', '', 'g')"
+_EMPLOYER_KEY_SQL = f"regexp_replace({_EMPLOYER_KEY_SQL}, '\\s+', ' ', 'g')"
+for _short, _full in harmonize.EMPLOYER_ABBREVIATIONS.items():
+    _EMPLOYER_KEY_SQL = f"regexp_replace({_EMPLOYER_KEY_SQL}, '\\b{_short}\\b', '{_full}', 'g')"
+_EMPLOYER_KEY_SQL = ("trim(regexp_replace(" + _EMPLOYER_KEY_SQL + ", '( (" + "|".join(harmonize.LEGAL_FORM_WORDS)
+                     + "))+$', ''))")
+
+EMPLOYER_NAME_HARMONIZATION_SQL = f"""
+WITH {CASES_CTE_SQL},
+v AS (SELECT employer, {_EMPLOYER_KEY_SQL} AS employer_key, count(*) AS rows,
+             CAST(sum(high_severity_outcome) AS BIGINT) AS high
+      FROM cases WHERE employer IS NOT NULL GROUP BY 1, 2)
+SELECT employer, employer_key,
+       first_value(employer) OVER (PARTITION BY employer_key ORDER BY rows DESC, employer) AS canonical_employer,
+       rows, high AS high_severity_cases
+FROM v
+"""
+
+HARMONIZED_TOP_EMPLOYERS_SQL = f"""
+WITH {CASES_CTE_SQL},
+v AS (SELECT employer, {_EMPLOYER_KEY_SQL} AS employer_key, count(*) AS rows,
+             sum(high_severity_outcome) AS high
+      FROM cases WHERE employer IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT *, first_value(employer) OVER (PARTITION BY employer_key ORDER BY rows DESC, employer) AS canonical FROM v)
+SELECT min(canonical) AS employer, sum(rows) AS cases, CAST(sum(high) AS BIGINT) AS high_severity_cases,
+       count(*) AS spellings
+FROM c GROUP BY employer_key ORDER BY cases DESC, employer LIMIT 15
+"""
+
+
+def employer_name_harmonization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employer spelling with its matching key, canonical spelling and report counts."""
+    return (harmonize.employer_variants(cases_from_dir(spark, data_dir))
+            .select("employer", "employer_key", "canonical_employer", "rows",
+                    F.col("high").alias("high_severity_cases")))
+
+
+def harmonized_top_employers(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """Employers with most reports after merging case, space, punctuation and legal-form variants."""
+    return harmonize.harmonized_top_employers(cases_from_dir(spark, data_dir), k)

@@ -55,6 +55,8 @@ CASES = [
     (R.title_harmonization, R.TITLE_HARMONIZATION_SQL, False),
     (J.validated_build, J.VALIDATED_BUILD_SQL, False),
     (J.eda_reports, J.EDA_REPORTS_SQL, False),
+    (R.employer_name_harmonization, R.EMPLOYER_NAME_HARMONIZATION_SQL, False),
+    (R.harmonized_top_employers, R.HARMONIZED_TOP_EMPLOYERS_SQL, True),
 ]
 
 

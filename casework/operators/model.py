@@ -239,6 +239,8 @@ class SeverityModel:
 
 
 _TERM_SCHEMA = "k int, l int, v double"
+# The driver solves a dense system of this many inputs at most (about 0.8 GB of Hessian at the limit).
+MAX_NEWTON_WIDTH = 10_000
 # Up to this many cells a task sums into a dense array; beyond it, into sorted unique cells.
 DENSE_CELLS = 4_000_000
 
@@ -319,6 +321,9 @@ def fit_severity_model(train: DataFrame, max_iter: int = 50, tol: float = 1e-6)
     preprocessing = Pipeline(stages=preprocessing_stages(medians)).fit(rows)
     model = SeverityModel(preprocessing, [])
     dim = model.width + 1
+    if dim > MAX_NEWTON_WIDTH:
+        raise ValueError(f"{dim} model inputs exceed {MAX_NEWTON_WIDTH}: the Newton system would not fit the "
+                         "driver; merge rare categories first")
     slots = model.slot_count
     prepared = (model.slots(rows)
                 .select(*[f"p{i}" for i in range(slots)], *[f"v{i}" for i in range(slots)], "label", "weight")

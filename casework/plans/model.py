@@ -225,12 +225,32 @@ def evaluation_rows(features: DataFrame, fitted: model.SeverityModel) -> DataFra
     return dummy.unionByName(logistic)
 
 
+def _small_result(scored: DataFrame, build) -> DataFrame:
+    """Run ``build(scored)`` with ``scored`` cached, and return its (small) result materialised.
+
+    The ranking metrics read the scored rows twice (score bucket boundaries,
+    then the running sums); caching them for the duration avoids scoring
+    twice, and the cache is released before returning.
+    """
+    scored = scored.persist()
+    try:
+        result = build(scored)
+        rows, schema = result.collect(), result.schema
+    finally:
+        scored.unpersist()
+    return scored.sparkSession.createDataFrame(rows, schema)
+
+
 def baseline_metrics_of(features: DataFrame, fitted: model.SeverityModel) -> DataFrame:
     """The four metric rows (two models on validation and test) in a fixed order."""
     spark = features.sparkSession
-    table = metrics.evaluation_table(evaluation_rows(features, fitted), ["model"])
     order = spark.createDataFrame([(m, i) for i, m in enumerate(MODEL_ROWS)], "model string, o int")
-    return order.join(table, "model", "left").orderBy("o").drop("o")
+
+    def build(scored: DataFrame) -> DataFrame:
+        table = metrics.evaluation_table(scored, ["model"])
+        return order.join(table, "model", "left").orderBy("o").drop("o")
+
+    return _small_result(evaluation_rows(features, fitted), build)
 
 
 def baseline_metrics_job(features: DataFrame, model_path: str, csv_path: str) -> DataFrame:
@@ -258,11 +278,15 @@ def logistic_metrics_by_year(spark: SparkSession, data_dir: str, model_path: str
     fitted = _saved_model(spark, data_dir, model_path)
     rows = features_from_dir(spark, data_dir).where(F.col("event_year").isNotNull())
     scored = model.score(fitted, rows, keep=["event_year", LABEL]).withColumnRenamed(LABEL, "label")
-    counts = scored.groupBy("event_year").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).cast("long").alias("positives"),
-        F.count_if(F.col("prediction") == 1).cast("long").alias("predicted_positives"))
-    ranks = metrics.ranking_metrics(scored, ["event_year"]).select("event_year", "roc_auc")
-    return counts.join(ranks, "event_year", "left").orderBy("event_year")
+
+    def build(cached: DataFrame) -> DataFrame:
+        counts = cached.groupBy("event_year").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).cast("long").alias("positives"),
+            F.count_if(F.col("prediction") == 1).cast("long").alias("predicted_positives"))
+        ranks = metrics.ranking_metrics(cached, ["event_year"]).select("event_year", "roc_auc")
+        return counts.join(ranks, "event_year", "left").orderBy("event_year")
+
+    return _small_result(scored, build)
 
 
 def harmonized_features_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

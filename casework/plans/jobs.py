@@ -313,45 +313,45 @@ def incremental_case_refresh_job(raw: DataFrame, updates: DataFrame, state_dir:
     """Bring the stored case table up to date with deliveries not applied yet.
 
     State lives in ``state_dir``: the merged report file and the case table,
-    both partitioned by event year, and the list of applied deliveries. A
-    report's key fixes its event date and so its year partition; a run
-    recomputes only the year partitions touched by new lines and replaces just
-    those (dynamic partition overwrite). A run without new deliveries changes
-    nothing.
+    both partitioned by event year, and the list of applied deliveries (written
+    last, so an interrupted first build is simply redone). The first run
+    merges every available delivery into the raw file in one pass. Later runs
+    recompute only the year partitions touched by new lines (a report's key
+    fixes its event date and so its partition) and replace just those with
+    dynamic partition overwrite. A run without new deliveries changes nothing.
     """
     spark = raw.sparkSession
     ensure_checkpoint_dir(spark)
     merged_path, cases_path = join_path(state_dir, "merged"), join_path(state_dir, "cases")
     applied_path = join_path(state_dir, "applied_deliveries")
     book = ["last_delivery_id", "last_delivered_at", "last_line_number"]
-    if not path_exists(spark, join_path(merged_path, "_SUCCESS")):
-        initial = raw.select(*RAW_NAMES, F.lit(None).cast("long").alias("last_delivery_id"),
-                             F.lit(None).cast("timestamp_ntz").alias("last_delivered_at"),
-                             F.lit(None).cast("long").alias("last_line_number"))
-        write_table(initial.withColumn("_year", _year_of_text()), merged_path, partition_by=["_year"])
-        cases = layers.injury_cases(layers.staging(initial, carry=["last_delivery_id"]), carry=["last_delivery_id"])
-        write_table(cases, cases_path, partition_by=["event_year"])
-        write_table(spark.createDataFrame([], "delivery_id bigint"), applied_path)
-    applied = spark.read.parquet(applied_path)
-    new_lines = (deliveries.distinct_lines(updates)
-                 .join(F.broadcast(applied), "delivery_id", "left_anti")
-                 .checkpoint(eager=True))
-    if not new_lines.isEmpty():
-        current = spark.read.parquet(merged_path)
-        touched = new_lines.select(_year_of_text().alias("_year")).distinct()
-        in_touched = current.join(F.broadcast(touched), current["_year"].eqNullSafe(touched["_year"]), "left_semi")
-        merged = (deliveries.apply_deliveries(in_touched.drop("_year"), new_lines)
-                  .withColumn("_year", _year_of_text())
-                  .checkpoint(eager=True))
-        cases = layers.injury_cases(layers.staging(merged, carry=["last_delivery_id"]), carry=["last_delivery_id"])
-        previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            write_table(merged, merged_path, partition_by=["_year"])
-            write_table(cases, cases_path, partition_by=["event_year"])
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
-        (new_lines.select("delivery_id").distinct().write.mode("append").parquet(applied_path))
+
+    def cases_of(merged: DataFrame) -> DataFrame:
+        return layers.injury_cases(layers.staging(merged, carry=["last_delivery_id"]), carry=["last_delivery_id"])
+
+    if not path_exists(spark, join_path(applied_path, "_SUCCESS")):
+        lines = deliveries.distinct_lines(updates).checkpoint(eager=True)
+        write_table(deliveries.merge_updates(raw, lines).withColumn("_year", _year_of_text()), merged_path,
+                    partition_by=["_year"])
+        write_table(cases_of(spark.read.parquet(merged_path).drop("_year")), cases_path, partition_by=["event_year"])
+        write_table(lines.select("delivery_id").distinct(), applied_path)
+    else:
+        applied = spark.read.parquet(applied_path)
+        new_lines = (deliveries.distinct_lines(updates)
+                     .join(F.broadcast(applied), "delivery_id", "left_anti")
+                     .checkpoint(eager=True))
+        if not new_lines.isEmpty():
+            current = spark.read.parquet(merged_path)
+            touched = new_lines.select(_year_of_text().alias("_year")).distinct()
+            in_touched = current.join(F.broadcast(touched), current["_year"].eqNullSafe(touched["_year"]),
+                                      "left_semi")
+            merged = (deliveries.apply_deliveries(in_touched.drop("_year"), new_lines)
+                      .withColumn("_year", _year_of_text())
+                      .checkpoint(eager=True))
+            with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+                write_table(merged, merged_path, partition_by=["_year"])
+                write_table(cases_of(merged), cases_path, partition_by=["event_year"])
+            new_lines.select("delivery_id").distinct().write.mode("append").parquet(applied_path)
     stored = spark.read.parquet(cases_path)
     return stored.select(*CASE_COLUMNS, *book[:1])
 

@@ -266,8 +266,8 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return state["raw"].count()
 
     def merge() -> int:
-        lines = deliveries.distinct_lines(read_report_updates(spark, data_dir))
-        write_table(deliveries.merge_updates(state["raw"], lines), join_path(root, "current_reports"))
+        write_table(deliveries.merge_updates(state["raw"], read_report_updates(spark, data_dir)),
+                    join_path(root, "current_reports"))
         state["merged"] = spark.read.parquet(join_path(root, "current_reports"))
         return state["merged"].count()
 
@@ -330,11 +330,10 @@ def incremental_case_refresh_job(raw: DataFrame, updates: DataFrame, state_dir:
         return layers.injury_cases(layers.staging(merged, carry=["last_delivery_id"]), carry=["last_delivery_id"])
 
     if not path_exists(spark, join_path(applied_path, "_SUCCESS")):
-        lines = deliveries.distinct_lines(updates).checkpoint(eager=True)
-        write_table(deliveries.merge_updates(raw, lines).withColumn("_year", _year_of_text()), merged_path,
+        write_table(deliveries.merge_updates(raw, updates).withColumn("_year", _year_of_text()), merged_path,
                     partition_by=["_year"])
         write_table(cases_of(spark.read.parquet(merged_path).drop("_year")), cases_path, partition_by=["event_year"])
-        write_table(lines.select("delivery_id").distinct(), applied_path)
+        write_table(updates.select("delivery_id").distinct(), applied_path)
     else:
         applied = spark.read.parquet(applied_path)
         new_lines = (deliveries.distinct_lines(updates)

@@ -125,3 +125,16 @@ def test_streams_resume_after_a_stop(spark, sf_small, tmp_path):
                         .agg(F.count_if(~late).alias("on_time_lines"), F.count_if(~late & label).alias("h"),
                              F.count_if(late).alias("late_lines")))
     assert rows_of(monthly) == rows_of(expected_monthly)
+
+
+def test_cases_as_of_a_delivery(spark, sf_small):
+    from casework.plans.deliveries import cases_as_of_delivery
+    raw_cases = layers.injury_cases(layers.staging(read_raw_reports(spark, sf_small)))
+    before = cases_as_of_delivery(spark, sf_small, 0)
+    assert rows_of(before.drop("last_delivery_id")) == rows_of(raw_cases)
+    assert before.where("last_delivery_id IS NOT NULL").count() == 0
+    merged = merged_reports(spark, sf_small)
+    expected = layers.injury_cases(layers.staging(merged, carry=["last_delivery_id"]), carry=["last_delivery_id"])
+    assert rows_of(cases_as_of_delivery(spark, sf_small)) == rows_of(expected.select(*CASE_COLUMNS, "last_delivery_id"))
+    cut = read_report_updates(spark, sf_small).agg(F.percentile_approx("delivery_id", 0.5)).first()[0]
+    assert cases_as_of_delivery(spark, sf_small, cut).where(f"last_delivery_id > {cut}").count() == 0

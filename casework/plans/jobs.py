@@ -11,6 +11,7 @@ executor does not force recomputing them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -221,16 +222,27 @@ def eda_report_frames(cases: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+# The reports are independent small jobs; this many are submitted to Spark at once.
+REPORT_CONCURRENCY = 4
+
+
 def eda_reports_job(spark: SparkSession, cases_path: str, report_dir: str) -> DataFrame:
-    """Write the ten reports of the stored case table as CSV files; fail early if the table is missing."""
+    """Write the ten reports of the stored case table as CSV files; fail early if the table is missing.
+
+    The reports are computed as concurrent Spark jobs (each is a small
+    aggregation over a few pruned columns), then each bounded result is
+    written to its own file in report order.
+    """
     if not path_exists(spark, cases_path):
         raise FileNotFoundError(f"the case table {cases_path} does not exist; build it first")
     cases = spark.read.parquet(cases_path).select(*CASE_COLUMNS)
+    frames = eda_report_frames(cases)
+    with ThreadPoolExecutor(max_workers=REPORT_CONCURRENCY) as pool:
+        results = dict(zip(frames, pool.map(lambda frame: frame.collect(), frames.values())))
     counts = []
-    for name, frame in eda_report_frames(cases).items():
-        rows = frame.collect()
-        write_rows_csv(spark, rows, frame.columns, join_path(report_dir, name))
-        counts.append((name, len(rows)))
+    for name, frame in frames.items():
+        write_rows_csv(spark, results[name], frame.columns, join_path(report_dir, name))
+        counts.append((name, len(results[name])))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 

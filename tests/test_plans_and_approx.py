@@ -85,3 +85,14 @@ def test_check_suite_shares_scans_across_layers(spark, sf_mid):
     from casework.plans import quality as Q
     assert physical_plan(Q.quality_suite(spark, sf_mid)).count("FileScan parquet") <= 2
     assert physical_plan(Q.not_null_violations(spark, sf_mid)).count("FileScan parquet") == 1
+
+
+def test_upsert_shuffles_full_delivery_rows_once(spark, sf_mid):
+    df = D.merged_reports(spark, sf_mid)
+    df.write.format("noop").mode("overwrite").save()
+    plan = physical_plan(df)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "report_updates" in line]
+    wide = [line for line in scans if "final_narrative" in line]
+    assert len(wide) == 2
+    dedupe = [line for line in plan.splitlines() if "Exchange hashpartitioning(delivery_id" in line]
+    assert len(dedupe) <= 1

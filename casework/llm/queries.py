@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm import byte_bpe, encode, line_dedup, packing, quality_rules, token_counts
+from casework.llm import byte_bpe, encode, line_dedup, packing, personal_data, quality_classifier, quality_rules, ranked_search, similarity_join, token_counts
 from casework.sources.tables import scan_table
 
 #: The id that closes a document in a packed sequence.
@@ -77,3 +77,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (measured.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
             .drop("rejected_by"))  # which of several failed rules is told depends on their measured order
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of every document under a Jaccard similarity of 0.9 on three-word shingles."""
+    return (similarity_join.similarity_components(scan_table(spark, data_dir, "documents"), words=3, percent=90)
+            .withColumnRenamed("n_ngrams", "n_shingles"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of the fixed formats, and all spans as text."""
+    found = personal_data.find_personal_data(scan_table(spark, data_dir, "documents").select("doc_id", "text"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("fixed_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("fixed_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def quality_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score of every document, learned from four fifths of the labels."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    scores = quality_classifier.quality_scores(scan_table(spark, data_dir, "documents"), scan_table(spark, data_dir, "labels"), remainder != 0)
+    return scores.select("doc_id", (remainder == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all documents for the text of every twentieth one."""
+    docs = scan_table(spark, data_dir, "documents")
+    return ranked_search.search(docs, docs.where("doc_id % 20 = 0"))

@@ -82,26 +82,28 @@ def _parts(largest: int, percent: int) -> tuple[int, np.ndarray]:
 def blocking_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two different sets of at least ``percent`` similarity share one.
 
-    There is a key for each part of the hash range and each class of sizes that
-    the smaller set of a pair may be in. Parts without an n-gram have a key only
-    if all the parts that a pair has in common might be empty.
+    For each class of sizes that the smaller set of a pair may be in, every part
+    of the hash range that holds an n-gram has a key. All but D of the parts are
+    alike in both sets, so the smallest key they share is among the D + 1
+    smallest keys of each. Empty parts have keys only where a pair might have
+    nothing but empty parts in common.
     """
-    size, keys, low = len(ngrams), [], None
+    size, keys = len(ngrams), []
     total = np.concatenate([[np.uint64(0)], np.cumsum(ngrams)])
     smallest = -(-size * percent // 100)
     while size and smallest <= size:
-        low, largest = _size_class(smallest)
+        _, largest = _size_class(smallest)
         smallest = largest + 1
         differing, ends = _parts(largest, percent)
         if not differing:
             continue
         at = np.append(np.searchsorted(ngrams, ends), size)
-        content = total[at[1:]] - total[at[:-1]]
         used = at[1:] > at[:-1]
-        if len(ends) - used.sum() >= len(ends) - differing:
-            used[:] = True
-        part = np.flatnonzero(used).astype(np.uint64)
-        keys.append(_mixed(content[used] * _FACTOR + part + np.uint64(largest << 32)))
+        part = np.arange(len(ends), dtype=np.uint64) + np.uint64(largest << 32)
+        key = _mixed((total[at[1:]] - total[at[:-1]]) * _FACTOR + part)
+        if len(ends) - used.sum() < len(ends) - differing:
+            key = np.sort(key[used])[:differing + 1]
+        keys.append(key)
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
@@ -158,32 +160,25 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> It
             ["doc", "n_ngrams", "digest", "keys"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([ngram_set(t.as_py(), words).tobytes() for t in batch.column(1)], pa.binary())], ["doc", "ngrams"])
-
-
-def _search_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _search_cells(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Search each cell of rows sorted by cell; gives a link from each document to one that stands for it."""
-    cell, docs, sets = None, [], []
+    cell, sets = None, {}
 
     def links() -> pa.RecordBatch:
-        order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-        root = linked([sets[i] for i in order], percent) if len(sets) > 1 else np.arange(len(sets))
-        ids = np.array([docs[i] for i in order], np.int64)
+        docs = sorted(sets, key=lambda doc: len(sets[doc]))
+        root = linked([sets[doc] for doc in docs], percent) if len(docs) > 1 else np.arange(len(docs))
+        ids = np.array(docs, np.int64)
         moved = root != np.arange(len(root))
         return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
 
     for batch in batches:
-        for key, doc, ngrams in zip(*(c.to_pylist() for c in batch.columns)):
+        for key, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
             if key != cell:
-                if docs:
+                if sets:
                     yield links()
-                cell, docs, sets = key, [], []
-            docs.append(doc)
-            sets.append(np.frombuffer(ngrams, np.uint64))
-    if docs:
+                cell, sets = key, {}
+            sets[doc] = ngram_set(text, words)
+    if sets:
         yield links()
 
 
@@ -204,7 +199,8 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80, id
     known = described.where("doc IS NOT NULL AND digest IS NOT NULL")
     same = known.groupBy("digest").agg(F.min("doc").alias("first"))
     firsts = known.join(same, (known["digest"] == same["digest"]) & (known["doc"] == same["first"]), "left_semi")
-    keyed = firsts.select("doc", F.explode("keys").alias("key"))
+    # One shuffle serves both the search for shared keys and the join with them.
+    keyed = firsts.select("doc", F.explode("keys").alias("key")).repartition("key")
     shared = (keyed.groupBy("key").agg(F.min("doc").alias("leader"), F.max("doc").alias("last"))
               .where("leader != last").drop("last"))
     members = keyed.join(shared, "key").groupBy("leader", "doc").agg(F.lit(1).alias("one")).drop("one").checkpoint()
@@ -213,11 +209,9 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80, id
     cells = (members.join(parts, "leader").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("doc", F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
-    sets = (docs.join(members.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
-            .mapInArrow(partial(_sets, words=words), "doc long, ngrams binary"))
-    links = (cells.join(sets, "doc").select("cell", "doc", "ngrams")
+    links = (cells.join(docs, "doc").select("cell", "doc", "text")
              .repartition("cell").sortWithinPartitions("cell")
-             .mapInArrow(partial(_search_cells, percent=percent), "a long, b long"))
+             .mapInArrow(partial(_search_cells, words=words, percent=percent), "a long, b long"))
     components = connected_components(links)
     return (described.select("doc", "n_ngrams", "digest").join(same, "digest", "left")
             .join(components, F.col("first") == F.col("node"), "left")

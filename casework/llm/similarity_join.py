@@ -145,19 +145,20 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests, keys = [], [], []
-        for text in batch.column(1):
-            ngrams = ngram_set(text.as_py(), words)
-            sizes.append(len(ngrams))
-            digests.append(xxhash.xxh3_128_digest(ngrams.tobytes()) if len(ngrams) else None)
-            keys.append(blocking_keys(ngrams, percent).view(np.int64))
-        ends = np.cumsum([0, *map(len, keys)])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys) if keys else [], pa.int64()))],
-            ["doc", "n_ngrams", "digest", "keys"])
+        sets = [ngram_set(text.as_py(), words) for text in batch.column(1)]
+        digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary())],
+                                         ["doc", "n_ngrams", "digest"])
+
+
+def _key_batches(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = [blocking_keys(ngram_set(text.as_py(), words), percent) for text in batch.column(1)]
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()),
+                                         pa.array(np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc", "keys"])
 
 
 def _search_cells(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -194,22 +195,23 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80, id
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    described = docs.mapInArrow(partial(_describe, words=words, percent=percent),
-                                "doc long, n_ngrams long, digest binary, keys array<long>").checkpoint()
+    described = docs.mapInArrow(partial(_describe, words=words), "doc long, n_ngrams long, digest binary").checkpoint()
     known = described.where("doc IS NOT NULL AND digest IS NOT NULL")
     same = known.groupBy("digest").agg(F.min("doc").alias("first"))
-    firsts = known.join(same, (known["digest"] == same["digest"]) & (known["doc"] == same["first"]), "left_semi")
-    # One shuffle serves both the search for shared keys and the join with them.
-    keyed = firsts.select("doc", F.explode("keys").alias("key")).repartition("key")
+    # Texts are shuffled once, for their keys and for the search, and so are the keys.
+    placed = docs.where("doc IS NOT NULL").repartition("doc")
+    keyed = (placed.join(same.select(F.col("first").alias("doc")), "doc", "left_semi")
+             .mapInArrow(partial(_key_batches, words=words, percent=percent), "doc long, keys array<long>")
+             .select("doc", F.explode("keys").alias("key")).repartition("key"))
     shared = (keyed.groupBy("key").agg(F.min("doc").alias("leader"), F.max("doc").alias("last"))
               .where("leader != last").drop("last"))
-    members = keyed.join(shared, "key").groupBy("leader", "doc").agg(F.lit(1).alias("one")).drop("one").checkpoint()
+    members = keyed.join(shared, "key").select("leader", "doc").distinct()
     parts = members.groupBy("leader").agg(F.ceil(F.count("*") / CELL_DOCS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")
     cells = (members.join(parts, "leader").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("doc", F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
-    links = (cells.join(docs, "doc").select("cell", "doc", "text")
+    links = (cells.join(placed, "doc").select("cell", "doc", "text")
              .repartition("cell").sortWithinPartitions("cell")
              .mapInArrow(partial(_search_cells, words=words, percent=percent), "a long, b long"))
     components = connected_components(links)

@@ -32,7 +32,7 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
 AROUND_AT = r"(?<![^\s@])[^\s@]++@[^\s@]++"
-DIGIT_GROUPS = r"(?<![0-9])[+(]?[0-9](?:[ ().-]{0,2}+[0-9]){6,}+"
+DIGIT_GROUPS = r"(?<![A-Za-z0-9])[+(]?[0-9](?:[ ().-]{0,2}+[0-9]){6,}+(?![A-Za-z])"
 MIXED_STRING = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{14,}+"
 #: Words that name a secret in front of it.
 SECRET_NAMES = r"(?i)(password|passwd|token|secret|api[_-]?key)\W*$"
@@ -53,8 +53,8 @@ def digits(value: Column) -> Column:
 def luhn(value: Column) -> Column:
     """Whether the digits of a value pass the Luhn checksum."""
     def total(number: Column) -> Column:
-        doubled = F.transform(F.split(number, ""), lambda d, i: F.when(i % 2 == 0, d.cast("int")).otherwise(
-            d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0)))
+        figures = F.transform(F.split(number, ""), lambda d: d.try_cast("int"))  # a value without digits gives null
+        doubled = F.transform(figures, lambda d, i: F.when(i % 2 == 0, d).otherwise(d * 2 - F.when(d > 4, 9).otherwise(0)))
         return F.aggregate(doubled, F.lit(0), lambda a, b: a + F.coalesce(b, F.lit(0)))
 
     return let(F.reverse(digits(value)), total) % 10 == 0
@@ -193,9 +193,10 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", fixed_col: str =
         scored = F.transform(free, lambda s: F.struct(tree_expression(model, features(s)).alias("score"), s.alias("span")))
         limit = lambda kind: F.coalesce(*(F.when(kind == k, F.lit(t)) for k, t in thresholds.items()), F.lit(float("inf")))
         good = F.filter(scored, lambda s: s["score"] >= limit(s["span"]["kind"]))
-        better = lambda a, b: overlaps(a["span"], b["span"]) & ((a["score"] > b["score"]) | (
-            (a["score"] == b["score"]) & (F.struct(a["span"]["start"], a["span"]["kind"]) < F.struct(b["span"]["start"], b["span"]["kind"]))))
-        return let(good, lambda all_: F.transform(F.filter(all_, lambda s: ~F.exists(all_, lambda o: better(o, s))), lambda s: s["span"]))
+        # At equal scores the longer span wins, then the earlier one.
+        rank = lambda s: F.struct(-s["score"], s["span"]["start"] - s["span"]["end"], s["span"]["start"], s["span"]["kind"])
+        better = lambda s, o: overlaps(o["span"], s["span"]) & (rank(o) < rank(s))
+        return let(good, lambda all_: F.transform(F.filter(all_, lambda s: ~F.exists(all_, lambda o: better(s, o))), lambda s: s["span"]))
 
     more = F.when(F.col(text_col).rlike("[0-9@]"), let(F.col(fixed_col), added)).otherwise(_empty())
     order = F.array(*map(F.lit, ADDED_KINDS))

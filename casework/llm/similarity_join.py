@@ -5,8 +5,8 @@
    n-grams. The hash range is cut into more than D parts, so at least one part
    is the same in both sets, and a hash of each part's content brings the two
    together. Frequent passages do no harm, since a part rarely lies within one.
-   Every document joins the blocks of the smallest document it shares a part
-   with; large blocks are split into cells in which every pair still meets.
+   All sets that share a part join one block, named after one of them; large
+   blocks are split into cells in which every pair still meets.
 3. Search. Within a cell, the n-grams' inverted lists answer which documents
    share at least T n-grams with a given one: the short lists are merged, the
    long ones only probed by binary search for the candidates found.
@@ -154,11 +154,14 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 
 def _key_batches(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Each distinct set of a batch as a 64-bit number with its blocking keys."""
     for batch in batches:
-        keys = [blocking_keys(ngram_set(text.as_py(), words), percent) for text in batch.column(1)]
+        sets = [ngram_set(text.as_py(), words) for text in batch.column(0)]
+        distinct = {int.from_bytes(xxhash.xxh3_128_digest(s.tobytes())[:8], "big", signed=True): s for s in sets if len(s)}
+        keys = [blocking_keys(s, percent) for s in distinct.values()]
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()),
                                          pa.array(np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc", "keys"])
+        yield pa.RecordBatch.from_arrays([pa.array(distinct, pa.int64()), lists], ["node", "keys"])
 
 
 def _search_cells(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -198,20 +201,20 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80, id
     described = docs.mapInArrow(partial(_describe, words=words), "doc long, n_ngrams long, digest binary").checkpoint()
     known = described.where("doc IS NOT NULL AND digest IS NOT NULL")
     same = known.groupBy("digest").agg(F.min("doc").alias("first"))
-    # Texts are shuffled once, for their keys and for the search, and so are the keys.
-    placed = docs.where("doc IS NOT NULL").repartition("doc")
-    keyed = (placed.join(same.select(F.col("first").alias("doc")), "doc", "left_semi")
-             .mapInArrow(partial(_key_batches, words=words, percent=percent), "doc long, keys array<long>")
-             .select("doc", F.explode("keys").alias("key")).repartition("key"))
-    shared = (keyed.groupBy("key").agg(F.min("doc").alias("leader"), F.max("doc").alias("last"))
+    keyed = (docs.where("doc IS NOT NULL").select("text")
+             .mapInArrow(partial(_key_batches, words=words, percent=percent), "node long, keys array<long>")
+             .select("node", F.explode("keys").alias("key")).repartition("key"))  # one shuffle serves both uses
+    shared = (keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
               .where("leader != last").drop("last"))
-    members = keyed.join(shared, "key").select("leader", "doc").distinct()
+    node = F.conv(F.substring(F.hex("digest"), 1, 16), 16, -10).cast("long")
+    members = (keyed.join(shared, "key").select("leader", "node").distinct()
+               .join(same.select(node.alias("node"), F.col("first").alias("doc")), "node").select("leader", "doc").checkpoint())
     parts = members.groupBy("leader").agg(F.ceil(F.count("*") / CELL_DOCS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")
     cells = (members.join(parts, "leader").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("doc", F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
-    links = (cells.join(placed, "doc").select("cell", "doc", "text")
+    links = (cells.join(docs, "doc").select("cell", "doc", "text")
              .repartition("cell").sortWithinPartitions("cell")
              .mapInArrow(partial(_search_cells, words=words, percent=percent), "a long, b long"))
     components = connected_components(links)

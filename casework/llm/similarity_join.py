@@ -203,7 +203,9 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80, id
     same = known.groupBy("digest").agg(F.min("doc").alias("first"))
     keyed = (docs.where("doc IS NOT NULL").select("text")
              .mapInArrow(partial(_key_batches, words=words, percent=percent), "node long, keys array<long>")
-             .select("node", F.explode("keys").alias("key")).repartition("key"))  # one shuffle serves both uses
+             .select("node", F.explode("keys").alias("key"))
+             # The joins below ask for this too; said here, both uses share one shuffle.
+             .where("node IS NOT NULL AND key IS NOT NULL").repartition("key"))
     shared = (keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
               .where("leader != last").drop("last"))
     node = F.conv(F.substring(F.hex("digest"), 1, 16), 16, -10).cast("long")

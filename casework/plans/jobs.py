@@ -364,7 +364,7 @@ def incremental_case_refresh_job(raw: DataFrame, updates: DataFrame, state_dir:
                 write_table(cases_of(merged), cases_path, partition_by=["event_year"])
             new_lines.select("delivery_id").distinct().write.mode("append").parquet(applied_path)
     stored = spark.read.parquet(cases_path)
-    return stored.select(*CASE_COLUMNS, *book[:1])
+    return stored.withColumn("event_year", F.col("event_year").cast("long")).select(*CASE_COLUMNS, *book[:1])
 
 
 def incremental_case_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

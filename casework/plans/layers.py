@@ -132,7 +132,8 @@ def store_features(features: DataFrame, path: str) -> DataFrame:
     """Replace the stored feature table at ``path`` (partitioned by event year) and read it back."""
     write_table(features, path, partition_by=["event_year"])
     spark = features.sparkSession
-    return spark.read.parquet(path).select(*FEATURE_COLUMNS)
+    stored = spark.read.parquet(path)
+    return stored.withColumn("event_year", stored["event_year"].cast("long")).select(*FEATURE_COLUMNS)
 
 
 def ml_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -91,6 +91,7 @@ def parse_csv(path: str, data: bytes) -> Iterator[pd.DataFrame]:
         text = data.decode("utf-8-sig")
     except UnicodeDecodeError as exc:
         raise LandedFileError(f"{path}: not UTF-8 text ({exc})") from exc
+    csv.field_size_limit(2**31 - 1)  # narratives may be longer than the module's default of 131,072 characters
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True,
                         strict=True)
     try:
@@ -147,7 +148,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def landed_report_rows(landed: DataFrame) -> DataFrame:
     """Typed report rows of every landed file, with ``source_path``; one row per CSV data line."""
-    return landed.select("path", "content").mapInPandas(_decode_batches, LANDED_ROW_SCHEMA)
+    tasks = 4 * landed.sparkSession.sparkContext.defaultParallelism  # a stated number, which Spark does not merge again
+    return landed.select("path", "content").repartition(tasks, "path").mapInPandas(_decode_batches, LANDED_ROW_SCHEMA)
 
 
 def files_without_rows(landed: DataFrame, rows: DataFrame) -> DataFrame:

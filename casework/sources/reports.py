@@ -18,6 +18,7 @@ _CSV_OPTIONS = {
     "escape": '"',
     "quoteAll": "false",
     "lineSep": "\n",
+    "multiLine": "true",
 }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.schemas import DELIVERY_SCHEMA, LANDED_FILE_SCHEMA, RAW_SCHEMA
-from casework.session import join_path
+from casework.session import join_path, new_run_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -52,11 +52,20 @@ def read_landed_files(spark: SparkSession, data_dir: str, name: str = "landed_fi
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Store ``df`` at ``path`` as Parquet, fully replacing what was there."""
-    writer = df.write.mode("overwrite")
+    """Store ``df`` at ``path`` as Parquet, fully replacing what was there.
+
+    The rows are computed into a folder of their own first, so a failure leaves
+    the old table as it was, and ``df`` may itself read from ``path``.
+    """
+    spark = df.sparkSession
+    computed = new_run_folder(spark, "table")
+    df.write.parquet(computed)
+    writer = spark.read.schema(df.schema).parquet(computed).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(computed)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:

@@ -13,8 +13,8 @@ every coefficient. MLlib's logistic regression leaves the intercept
 unpenalised and its quasi-Newton solver needs hundreds of passes at this
 weak penalty, so the fit is an exact Newton iteration instead: each step's
 gradient and Hessian come from one distributed aggregation whose result has
-one cell per pair of feature positions (bounded by the vocabulary, not the
-rows), and the driver solves that small linear system. It converges in about
+one cell per pair of features that occur together (bounded by the vocabulary,
+not the rows), and the driver solves that sparse linear system. It converges in about
 ten passes to the unique minimiser.
 
 Training rows are first merged into distinct (predictors, label) patterns
@@ -238,24 +238,28 @@ class SeverityModel:
                 .withColumn("prediction", (F.col("score") > 0.5).cast("int")))
 
 
-_TERM_SCHEMA = "k int, l int, v double"
-# The driver solves a dense system of this many inputs at most (about 0.8 GB of Hessian at the limit).
-MAX_NEWTON_WIDTH = 10_000
-# Up to this many cells a task sums into a dense array; beyond it, into sorted unique cells.
-DENSE_CELLS = 4_000_000
+_TERM_SCHEMA = "k long, l long, v double"
+
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct key, sorted, with the sum of its values."""
+    found, at = np.unique(keys, return_inverse=True)
+    return found, np.bincount(at, weights=values, minlength=len(found))
 
 
 def _partial_terms(theta: np.ndarray, slots: int):
     """Per-partition partial sums of the loss, gradient and Hessian cells, as (k, l, v) rows.
 
     Rows arrive as fixed slots of (position, value); position -1 marks an
-    empty slot. Cells are summed with NumPy inside the task; only non-zero
-    cells leave it (k = -1 is the loss, l = -1 a gradient entry).
+    empty slot. Every batch is added to running sums, so a task holds the
+    distinct cells and one batch, however many rows it reads. Only non-zero
+    cells with k <= l leave it (k = -1 is the loss, l = -1 a gradient entry).
     """
     dim = theta.shape[0]
+    left, right = np.triu_indices(slots)
 
     def run(batches):
-        loss, keys, sums = 0.0, [], []
+        loss, keys, sums = 0.0, np.empty(0, np.int64), np.empty(0)
         for pdf in batches:
             pos = pdf[[f"p{i}" for i in range(slots)]].to_numpy(dtype=np.int64)
             val = pdf[[f"v{i}" for i in range(slots)]].to_numpy(dtype=np.float64)
@@ -268,26 +272,17 @@ def _partial_terms(theta: np.ndarray, slots: int):
             p = 1.0 / (1.0 + np.exp(-m))
             loss += float(np.sum(w * (np.log1p(np.exp(-np.abs(m))) + np.maximum(m, 0.0) - y * m)))
             resid = (w * (p - y))[:, None] * val
-            curve = (w * p * (1.0 - p))[:, None, None] * val[:, :, None] * val[:, None, :]
-            cell = pos[:, :, None] * dim + pos[:, None, :]
-            keys += [dim * dim + pos.ravel(), cell.ravel()]
-            sums += [resid.ravel(), curve.ravel()]
-        if not keys:
-            return
-        all_keys, all_sums = np.concatenate(keys), np.concatenate(sums)
-        if dim * (dim + 1) <= DENSE_CELLS:
-            flat_sums = np.bincount(all_keys, weights=all_sums, minlength=dim * (dim + 1))
-            flat_keys = np.arange(flat_sums.shape[0])
-        else:
-            flat_keys, inverse = np.unique(all_keys, return_inverse=True)
-            flat_sums = np.bincount(inverse, weights=all_sums)
-        keep = flat_sums != 0.0
-        flat_keys, flat_sums = flat_keys[keep], flat_sums[keep]
-        grad = flat_keys >= dim * dim
-        k = np.where(grad, flat_keys - dim * dim, flat_keys // dim)
-        l = np.where(grad, -1, flat_keys % dim)
-        yield pd.DataFrame({"k": np.append(k, -1).astype(np.int32), "l": np.append(l, -1).astype(np.int32),
-                            "v": np.append(flat_sums, loss)})
+            curve = (w * p * (1.0 - p))[:, None] * val[:, left] * val[:, right]
+            a, b = pos[:, left], pos[:, right]
+            cell = np.minimum(a, b) * dim + np.maximum(a, b)
+            keys, sums = _summed(np.concatenate([keys, dim * dim + pos.ravel(), cell.ravel()]),
+                                 np.concatenate([sums, resid.ravel(), curve.ravel()]))
+        keep = sums != 0.0
+        keys, sums = keys[keep], sums[keep]
+        grad = keys >= dim * dim
+        k = np.where(grad, keys - dim * dim, keys // dim)
+        l = np.where(grad, -1, keys % dim)
+        yield pd.DataFrame({"k": np.append(k, -1), "l": np.append(l, -1), "v": np.append(sums, loss)})
 
     return run
 
@@ -295,7 +290,8 @@ def _partial_terms(theta: np.ndarray, slots: int):
 def _newton_terms(rows: DataFrame, theta: np.ndarray, slots: int):
     """Weighted loss, gradient and Hessian of the data term at ``theta``, from one aggregation.
 
-    The result has at most (width + 1)^2 + width + 2 cells, whatever the row count.
+    The Hessian has a cell for each pair of inputs that occur together, and only
+    its upper triangle is returned.
     """
     sums = (rows.mapInPandas(_partial_terms(theta, slots), _TERM_SCHEMA)
             .groupBy("k", "l").agg(F.sum("v").alias("v")).toPandas())
@@ -306,14 +302,37 @@ def _newton_terms(rows: DataFrame, theta: np.ndarray, slots: int):
     return total, (k[is_grad], v[is_grad]), (k[is_hess], l[is_hess], v[is_hess])
 
 
+def solve_penalised(hess: tuple[np.ndarray, np.ndarray, np.ndarray], g: np.ndarray) -> np.ndarray:
+    """The x with (I + H) x = g, by conjugate gradients on the non-zero cells (k <= l) of the symmetric H."""
+    k, l, v = hess
+    dim = len(g)
+    diagonal = 1.0 + np.bincount(k[k == l], v[k == l], dim)
+    k, l, v = k[k != l], l[k != l], v[k != l]
+    x, residual = np.zeros(dim), g.copy()
+    direction = scaled = residual / diagonal
+    fit = residual @ scaled
+    goal = 1e-13 * np.linalg.norm(g)
+    for _ in range(20 * dim):  # exact arithmetic needs ``dim`` steps at most
+        if np.linalg.norm(residual) <= goal:
+            break
+        image = diagonal * direction + np.bincount(k, v * direction[l], dim) + np.bincount(l, v * direction[k], dim)
+        rate = fit / (direction @ image)
+        x, residual = x + rate * direction, residual - rate * image
+        scaled = residual / diagonal
+        fit, before = residual @ scaled, fit
+        direction = scaled + fit / before * direction
+    return x
+
+
 def fit_severity_model(train: DataFrame, max_iter: int = 50, tol: float = 1e-6) -> SeverityModel:
     """Fit preprocessing on training rows, then minimise the penalised weighted loss by Newton's method.
 
     Each Newton step needs the gradient and Hessian of the data term, which
     one distributed aggregation returns (see :func:`_newton_terms`); the
-    driver solves the (width + 1)-dimensional system. The objective is
+    driver solves the (width + 1)-dimensional sparse system. The objective is
     strongly convex (the penalty adds the identity), so a step that does not
-    lower it is halved until it does.
+    lower it is halved until it does. A fit that has not converged after
+    ``max_iter`` passes raises RuntimeError.
     """
     medians, counts = training_facts(train)
     rows, _ = weighted_training_rows(train, counts)
@@ -321,9 +340,6 @@ def fit_severity_model(train: DataFrame, max_iter: int = 50, tol: float = 1e-6)
     preprocessing = Pipeline(stages=preprocessing_stages(medians)).fit(rows)
     model = SeverityModel(preprocessing, [])
     dim = model.width + 1
-    if dim > MAX_NEWTON_WIDTH:
-        raise ValueError(f"{dim} model inputs exceed {MAX_NEWTON_WIDTH}: the Newton system would not fit the "
-                         "driver; merge rare categories first")
     slots = model.slot_count
     prepared = (model.slots(rows)
                 .select(*[f"p{i}" for i in range(slots)], *[f"v{i}" for i in range(slots)], "label", "weight")
@@ -345,14 +361,12 @@ def fit_severity_model(train: DataFrame, max_iter: int = 50, tol: float = 1e-6)
                     break
                 continue
             best = (objective, theta.copy())
-            g = theta.copy()
-            np.add.at(g, grad[0], grad[1])
-            h = np.eye(dim)
-            np.add.at(h, (hess[0], hess[1]), hess[2])
-            step = np.linalg.solve(h, g)
+            step = solve_penalised(hess, theta + np.bincount(grad[0], grad[1], dim))
             theta = theta - step
             if np.abs(step).max() < tol:
                 break
+        else:
+            raise RuntimeError(f"the severity model has not converged after {max_iter} passes")
     finally:
         prepared.unpersist()
     return SeverityModel(preprocessing, theta.tolist())

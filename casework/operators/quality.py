@@ -118,57 +118,3 @@ def _hash_input(df: DataFrame, name: str) -> F.Column:
     if df.schema[name].dataType.typeName() in ("double", "float"):
         return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0.0, F.lit(0.0)).otherwise(c)
     return c
-
-
-def shared_check_summary(frame: DataFrame, layer_checks: dict[str, dict] | None = None) -> DataFrame:
-    """All layers' declared checks from one scan of ``frame``.
-
-    For layers that are row-for-row projections of the same rows and carry
-    the checked columns unchanged (staging, cases and features do), every
-    check gives the same answer on ``frame`` as on its own layer, so one wide
-    aggregation (plus one grouped count per unique key) serves them all.
-    """
-    layer_checks = layer_checks or LAYER_CHECKS
-    aggs, seen = {}, {}
-    for checks in layer_checks.values():
-        for c in checks.get("not_null", []):
-            aggs[("not_null", c)] = F.count_if(F.col(c).isNull())
-        for c, values in checks.get("accepted_values", {}).items():
-            aggs[("accepted_values", c)] = F.count_distinct(
-                F.when(F.col(c).isNotNull() & ~F.col(c).isin(values), F.col(c)))
-    names = {key: f"c{i}" for i, key in enumerate(aggs)}
-    wide = frame.agg(*[expr.alias(names[key]) for key, expr in aggs.items()])
-    uniques = {tuple(keys) for checks in layer_checks.values() for keys in checks.get("unique", [])}
-    for keys in uniques:
-        seen[keys] = duplicate_key_violations(frame, list(keys)).agg(F.count(F.lit(1)).alias("n"))
-    rows = []
-    for layer, checks in layer_checks.items():
-        for c in checks.get("not_null", []):
-            rows.append(F.struct(F.lit(layer).alias("layer"), F.lit("not_null").alias("check"),
-                                 F.lit(c).alias("column_name"), F.col(names[("not_null", c)]).cast("long")
-                                 .alias("failures")))
-        for c in checks.get("accepted_values", {}):
-            rows.append(F.struct(F.lit(layer).alias("layer"), F.lit("accepted_values").alias("check"),
-                                 F.lit(c).alias("column_name"), F.col(names[("accepted_values", c)]).cast("long")
-                                 .alias("failures")))
-    parts = [wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")]
-    for layer, checks in layer_checks.items():
-        for keys in checks.get("unique", []):
-            parts.append(seen[tuple(keys)].select(
-                F.lit(layer).alias("layer"), F.lit("unique_combination").alias("check"),
-                F.lit(", ".join(keys)).alias("column_name"), F.col("n").cast("long").alias("failures")))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.withColumn("passed", F.col("failures") == 0).select(*SUMMARY_COLUMNS)
-
-
-def shared_not_null_violations(frame: DataFrame, layer_checks: dict[str, dict] | None = None) -> DataFrame:
-    """Every layer's not-null violations from one pass over ``frame`` (see :func:`shared_check_summary`)."""
-    layer_checks = layer_checks or LAYER_CHECKS
-    pairs = [(layer, c) for layer, checks in layer_checks.items() for c in checks.get("not_null", [])]
-    failing = F.filter(F.array(*[
-        F.when(F.col(c).isNull(), F.struct(F.lit(layer).alias("layer"), F.lit(c).alias("column_name")))
-        for layer, c in pairs]), lambda x: x.isNotNull())
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in {c for _, c in pairs}])
-    return (frame.where(any_null)
-            .select(F.explode(failing).alias("f"), "incident_id", "event_date")
-            .select("f.layer", "f.column_name", "incident_id", "event_date"))

@@ -135,6 +135,24 @@ def top_employers(cases: DataFrame, k: int = 15) -> DataFrame:
             .limit(k))
 
 
+def repeat_injury_employers(cases: DataFrame, days: int = 365, min_cases: int = 2) -> DataFrame:
+    """Employers with ``min_cases`` or more high-severity cases within ``days`` consecutive days.
+
+    Columns: employer (lower case, outer spaces removed), cases (all its
+    high-severity cases), most_in_year (the most that one such stretch holds) and
+    year_start (the first day of the earliest such stretch). Cases are counted per
+    employer and day first, so the window holds a row per day, not per case.
+    """
+    severe = cases.where((F.col(LABEL) == 1) & F.col("event_date").isNotNull()).distinct()
+    daily = (severe.groupBy(F.lower(F.trim("employer")).alias("employer"), "event_date").agg(F.count("*").alias("n"))
+             .where("employer != ''").withColumn("day", F.unix_date("event_date")))
+    ahead = Window.partitionBy("employer").orderBy("day").rangeBetween(0, days - 1)
+    return (daily.withColumn("held", F.sum("n").over(ahead)).groupBy("employer")
+            .agg(F.sum("n").alias("cases"), F.max("held").alias("most_in_year"),
+                 F.max_by("event_date", F.struct("held", -F.col("day"))).alias("year_start"))
+            .where(F.col("most_in_year") >= min_cases))
+
+
 def leakage_counts(flagged: DataFrame) -> DataFrame:
     """Label counts among rows whose nature title names an outcome word."""
     return (flagged.where(F.col("keyword_match"))

@@ -11,6 +11,7 @@ executor does not force recomputing them.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -24,7 +25,7 @@ from casework.plans import model as model_plans
 from casework.plans.layers import CASES_CTE_SQL
 from casework.schemas import CASE_COLUMNS, FEATURE_COLUMNS, RAW_NAMES
 from casework.session import ensure_checkpoint_dir, join_path, new_run_folder, output_root, session_conf
-from casework.sources.landed import files_without_rows, landed_report_rows
+from casework.sources.landed import files_without_rows, infer_columns, landed_report_rows, landed_text_rows, typed_table
 from casework.sources.reports import path_exists, write_rows_csv
 from casework.sources.tables import (read_landed_files, read_raw_reports, read_report_updates,
                                      write_table)
@@ -105,6 +106,31 @@ def load_raw_reports(spark: SparkSession, data_dir: str, table_path: str | None
     return stored.select(*RAW_NAMES, "source_path")
 
 
+def load_any_csv_job(landed: DataFrame, table_path: str) -> DataFrame:
+    """Combine landed CSV files of any columns into one typed table at ``table_path`` and list its columns.
+
+    Lines are decoded once, as text, and kept in the checkpoint folder while the
+    types are inferred from all of them. Header texts that differ only in case
+    are separate columns, so read the table with ``spark.sql.caseSensitive``.
+    """
+    spark = landed.sparkSession
+    ensure_checkpoint_dir(spark)
+    with session_conf(spark, LANDED_DECODE_SETTINGS):
+        text = landed_text_rows(landed).checkpoint()
+    found = sorted(infer_columns(text).collect())  # one row per column
+    if found:
+        with session_conf(spark, {"spark.sql.caseSensitive": "true"}):
+            write_table(typed_table(text, {r["column_name"]: r["data_type"] for r in found}), table_path)
+    total = text.where("is_line").count()
+    return spark.createDataFrame([(*r, total) for r in found],
+                                 "column_name string, data_type string, non_null_count bigint, total_rows bigint")
+
+
+def load_any_csv(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Load every landed CSV file of ``data_dir``, whatever its columns, into one table; gives the columns found."""
+    return load_any_csv_job(read_landed_files(spark, data_dir), table_path or join_path(output_root(spark), "landed_any_csv"))
+
+
 # --------------------------------------------------------------------------- script-path build
 
 BUILD_LAYERS = ["staging_strict", "injury_cases", "ml_features_filled"]
@@ -310,6 +336,7 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         try:
             results.append((name, "pass", int(step())))
         except Exception:
+            logging.getLogger(__name__).exception("refresh step %s failed", name)
             failed = True
             results.append((name, "fail", None))
     return spark.createDataFrame(results, "step string, status string, rows bigint")

@@ -131,11 +131,11 @@ def unseen_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = vocabulary_of(model.training_rows(features)).select("column_name", "category",
                                                                 F.lit(True).alias("seen"))
     evals = features.where(F.col("event_year") >= model.VALIDATION_YEAR).withColumn("split", model.split_of())
-    stacked = _stacked_text(evals, ["split"])
-    counted = (stacked.join(vocab, ["column_name", "category"], "left")
+    # Counted per category before the join, so a frequent category costs one row per split.
+    texts = _stacked_text(evals, ["split"]).groupBy("column_name", "split", "category").agg(F.count("*").alias("n"))
+    counted = (texts.join(vocab, ["column_name", "category"], "left")
                .groupBy("column_name", "split")
-               .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("seen").isNull()).cast("long")
-                    .alias("unseen_rows")))
+               .agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("seen").isNull(), F.col("n")).otherwise(0)).alias("unseen_rows")))
     grid = spark.createDataFrame([(c, s) for c in CATEGORICAL_PREDICTORS for s in ("validation", "test")],
                                  "column_name string, split string")
     return (grid.join(counted, ["column_name", "split"], "left")

@@ -7,30 +7,30 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from casework.operators import layers, quality
-from casework.plans.layers import CASES_CTE_SQL, STAGED_CTE_SQL
+from casework.plans.layers import FEATURES_CTE_SQL, STAGED_CTE_SQL
 from casework.schemas import LABEL
 from casework.sources.tables import read_raw_reports
 
 NOT_NULL_VIOLATIONS_SQL = f"""
-WITH {CASES_CTE_SQL}
+WITH {FEATURES_CTE_SQL}
 SELECT 'staging' AS layer, 'incident_id' AS column_name, incident_id, event_date FROM staged WHERE incident_id IS NULL
 UNION ALL SELECT 'staging', 'event_date', incident_id, event_date FROM staged WHERE event_date IS NULL
 UNION ALL SELECT 'injury_cases', 'incident_id', incident_id, event_date FROM cases WHERE incident_id IS NULL
 UNION ALL SELECT 'injury_cases', 'event_date', incident_id, event_date FROM cases WHERE event_date IS NULL
 UNION ALL SELECT 'injury_cases', 'high_severity_outcome', incident_id, event_date FROM cases
           WHERE high_severity_outcome IS NULL
-UNION ALL SELECT 'ml_features', 'incident_id', incident_id, event_date FROM cases WHERE incident_id IS NULL
-UNION ALL SELECT 'ml_features', 'event_date', incident_id, event_date FROM cases WHERE event_date IS NULL
-UNION ALL SELECT 'ml_features', 'high_severity_outcome', incident_id, event_date FROM cases
+UNION ALL SELECT 'ml_features', 'incident_id', incident_id, event_date FROM features WHERE incident_id IS NULL
+UNION ALL SELECT 'ml_features', 'event_date', incident_id, event_date FROM features WHERE event_date IS NULL
+UNION ALL SELECT 'ml_features', 'high_severity_outcome', incident_id, event_date FROM features
           WHERE high_severity_outcome IS NULL
 """
 
 ACCEPTED_VALUE_VIOLATIONS_SQL = f"""
-WITH {CASES_CTE_SQL}
+WITH {FEATURES_CTE_SQL}
 SELECT 'injury_cases' AS layer, high_severity_outcome AS value, count(*) AS row_count FROM cases
 WHERE high_severity_outcome NOT IN (0, 1) GROUP BY 2
 UNION ALL
-SELECT 'ml_features', high_severity_outcome, count(*) FROM cases
+SELECT 'ml_features', high_severity_outcome, count(*) FROM features
 WHERE high_severity_outcome NOT IN (0, 1) GROUP BY 2
 """
 
@@ -50,9 +50,11 @@ SELECT *, count(*) AS copies FROM injury_reports GROUP BY ALL HAVING count(*) >
 """
 
 QUALITY_SUITE_SQL = f"""
-WITH {CASES_CTE_SQL},
+WITH {FEATURES_CTE_SQL},
 dup AS (SELECT count(*) AS n FROM (SELECT 1 FROM staged GROUP BY incident_id, event_date HAVING count(*) > 1)),
 bad AS (SELECT count(DISTINCT high_severity_outcome) FILTER (WHERE high_severity_outcome NOT IN (0, 1)) AS n FROM cases),
+bad_features AS (SELECT count(DISTINCT high_severity_outcome) FILTER (WHERE high_severity_outcome NOT IN (0, 1)) AS n
+                 FROM features),
 r AS (
   SELECT 'staging' AS layer, 'not_null' AS "check", 'incident_id' AS column_name,
          (SELECT count(*) FILTER (WHERE incident_id IS NULL) FROM staged) AS failures
@@ -63,11 +65,11 @@ r AS (
   UNION ALL SELECT 'injury_cases', 'not_null', 'high_severity_outcome',
                    (SELECT count(*) FILTER (WHERE high_severity_outcome IS NULL) FROM cases)
   UNION ALL SELECT 'injury_cases', 'accepted_values', 'high_severity_outcome', (SELECT n FROM bad)
-  UNION ALL SELECT 'ml_features', 'not_null', 'incident_id', (SELECT count(*) FILTER (WHERE incident_id IS NULL) FROM cases)
-  UNION ALL SELECT 'ml_features', 'not_null', 'event_date', (SELECT count(*) FILTER (WHERE event_date IS NULL) FROM cases)
+  UNION ALL SELECT 'ml_features', 'not_null', 'incident_id', (SELECT count(*) FILTER (WHERE incident_id IS NULL) FROM features)
+  UNION ALL SELECT 'ml_features', 'not_null', 'event_date', (SELECT count(*) FILTER (WHERE event_date IS NULL) FROM features)
   UNION ALL SELECT 'ml_features', 'not_null', 'high_severity_outcome',
-                   (SELECT count(*) FILTER (WHERE high_severity_outcome IS NULL) FROM cases)
-  UNION ALL SELECT 'ml_features', 'accepted_values', 'high_severity_outcome', (SELECT n FROM bad))
+                   (SELECT count(*) FILTER (WHERE high_severity_outcome IS NULL) FROM features)
+  UNION ALL SELECT 'ml_features', 'accepted_values', 'high_severity_outcome', (SELECT n FROM bad_features))
 SELECT layer, "check", column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM r
 """
 
@@ -87,17 +89,19 @@ def quality_suite_of(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eleven declared checks over staging, cases and features, one summary row each.
+    """The eleven declared checks, each over its own layer, one summary row each."""
+    return quality_suite_of(build_layer_frames(read_raw_reports(spark, data_dir)))
+
 
-    Staging, cases and features hold the same rows with the same key and
-    label values, so all checks run on one scan of the case layer.
-    """
-    return quality.shared_check_summary(build_layer_frames(read_raw_reports(spark, data_dir))["injury_cases"])
+def not_null_violations_of(frames: dict[str, DataFrame]) -> DataFrame:
+    """Rows of the given layer frames that break a declared not-null check of their layer."""
+    return reduce(DataFrame.unionByName, [quality.not_null_violations(frame, layer, quality.LAYER_CHECKS[layer]["not_null"])
+                                          for layer, frame in frames.items()])
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every layer row that breaks a declared not-null check, from one pass over the case layer."""
-    return quality.shared_not_null_violations(build_layer_frames(read_raw_reports(spark, data_dir))["injury_cases"])
+    """Every layer row that breaks a declared not-null check, each layer read for itself."""
+    return not_null_violations_of(build_layer_frames(read_raw_reports(spark, data_dir)))
 
 
 def accepted_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,6 +144,18 @@ SELECT employer, count(*) AS cases, CAST(sum(high_severity_outcome) AS BIGINT) A
 FROM cases WHERE employer IS NOT NULL GROUP BY 1 ORDER BY cases DESC, employer LIMIT 15
 """
 
+REPEAT_INJURY_EMPLOYERS_SQL = f"""
+WITH {CASES_CTE_SQL},
+c AS (SELECT DISTINCT * FROM cases WHERE high_severity_outcome = 1 AND event_date IS NOT NULL),
+d AS (SELECT lower(trim(employer)) AS employer, event_date, count(*) AS n FROM c WHERE trim(employer) <> '' GROUP BY 1, 2),
+y AS (SELECT a.employer, a.event_date, any_value(a.n) AS n, sum(b.n) AS held FROM d a JOIN d b
+      ON a.employer = b.employer AND b.event_date BETWEEN a.event_date AND a.event_date + 364 GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY employer ORDER BY held DESC, event_date) AS place,
+             sum(n) OVER (PARTITION BY employer) AS cases FROM y)
+SELECT employer, CAST(cases AS BIGINT) AS cases, CAST(held AS BIGINT) AS most_in_year, event_date AS year_start
+FROM r WHERE place = 1 AND held >= 2
+"""
+
 LEAKAGE_COUNTS_SQL = f"""
 WITH {FEATURES_CTE_SQL}
 SELECT nature_title, high_severity_outcome, count(*) AS count FROM features
@@ -359,6 +371,11 @@ def top_employers(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     return reports.top_employers(cases_from_dir(spark, data_dir), k)
 
 
+def repeat_injury_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employers with two or more high-severity cases within a year, with their worst year."""
+    return reports.repeat_injury_employers(cases_from_dir(spark, data_dir))
+
+
 def leakage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts of nature titles that name an outcome word."""
     return reports.leakage_counts(layers.keyword_flags(features_from_dir(spark, data_dir)))

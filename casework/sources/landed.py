@@ -85,8 +85,8 @@ def _convert(value: str | None, kind: str, path: str, line: int, column: str):
         raise LandedFileError(f"{path}: line {line}: {column} is not a {kind}: {value!r}") from exc
 
 
-def parse_csv(path: str, data: bytes) -> Iterator[pd.DataFrame]:
-    """Typed rows of one CSV text, in chunks of at most ``CHUNK_ROWS`` rows."""
+def csv_lines(path: str, data: bytes) -> Iterator[tuple[int, list[str]]]:
+    """The header and every data line of one CSV text, with line numbers; all have as many fields as the header."""
     try:
         text = data.decode("utf-8-sig")
     except UnicodeDecodeError as exc:
@@ -94,15 +94,24 @@ def parse_csv(path: str, data: bytes) -> Iterator[pd.DataFrame]:
     csv.field_size_limit(2**31 - 1)  # narratives may be longer than the module's default of 131,072 characters
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True,
                         strict=True)
+    width = None
     try:
-        header = next(reader)
-    except StopIteration:
-        return
+        for fields in reader:
+            if width is None:
+                width = len(fields)
+            elif fields and len(fields) != width:
+                raise LandedFileError(f"{path}: line {reader.line_num}: {len(fields)} fields, header has {width}")
+            if fields:
+                yield reader.line_num, fields
     except csv.Error as exc:
-        raise LandedFileError(f"{path}: bad CSV header ({exc})") from exc
-    names = [header_to_column(h) for h in header]
-    positions = {n: i for i, n in enumerate(names) if n in _TYPES}
-    width = len(names)
+        raise LandedFileError(f"{path}: malformed CSV near line {reader.line_num} ({exc})") from exc
+
+
+def parse_csv(path: str, data: bytes) -> Iterator[pd.DataFrame]:
+    """Typed rows of one CSV text, in chunks of at most ``CHUNK_ROWS`` rows."""
+    lines = csv_lines(path, data)
+    _, header = next(lines, (0, []))
+    positions = {n: i for i, n in enumerate(map(header_to_column, header)) if n in _TYPES}
     columns = {name: [] for name, _ in RAW_COLUMNS}
 
     def flush() -> pd.DataFrame:
@@ -114,22 +123,14 @@ def parse_csv(path: str, data: bytes) -> Iterator[pd.DataFrame]:
         return frame
 
     count = 0
-    try:
-        for fields in reader:
-            if not fields:
-                continue
-            if len(fields) != width:
-                raise LandedFileError(f"{path}: line {reader.line_num}: {len(fields)} fields, header has {width}")
-            for name, _ in RAW_COLUMNS:
-                i = positions.get(name)
-                columns[name].append(None if i is None else
-                                     _convert(fields[i], _TYPES[name], path, reader.line_num, name))
-            count += 1
-            if count == CHUNK_ROWS:
-                yield flush()
-                count = 0
-    except csv.Error as exc:
-        raise LandedFileError(f"{path}: malformed CSV near line {reader.line_num} ({exc})") from exc
+    for line, fields in lines:
+        for name, _ in RAW_COLUMNS:
+            i = positions.get(name)
+            columns[name].append(None if i is None else _convert(fields[i], _TYPES[name], path, line, name))
+        count += 1
+        if count == CHUNK_ROWS:
+            yield flush()
+            count = 0
     if count:
         yield flush()
 
@@ -146,10 +147,67 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield from parse_csv(path, member)
 
 
+def _spread(landed: DataFrame) -> DataFrame:
+    """Paths and contents, files spread over tasks."""
+    tasks = 4 * landed.sparkSession.sparkContext.defaultParallelism  # a stated number, which Spark does not merge again
+    return landed.select("path", "content").repartition(tasks, "path")
+
+
 def landed_report_rows(landed: DataFrame) -> DataFrame:
     """Typed report rows of every landed file, with ``source_path``; one row per CSV data line."""
-    tasks = 4 * landed.sparkSession.sparkContext.defaultParallelism  # a stated number, which Spark does not merge again
-    return landed.select("path", "content").repartition(tasks, "path").mapInPandas(_decode_batches, LANDED_ROW_SCHEMA)
+    return _spread(landed).mapInPandas(_decode_batches, LANDED_ROW_SCHEMA)
+
+
+def _text_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            member = csv_member(path, bytes(content))
+            lines = csv_lines(path, member) if member is not None else iter(())
+            _, header = next(lines, (0, []))
+            if len(set(header)) < len(header):
+                raise LandedFileError(f"{path}: the header names a column twice")
+            rows = [(False, header, [None] * len(header))] if header else []
+            for _, fields in lines:
+                rows.append((True, header, [None if x in NULL_TOKENS else x for x in fields]))
+                if len(rows) == CHUNK_ROWS:
+                    yield pd.DataFrame(rows, columns=["is_line", "names", "fields"])
+                    rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=["is_line", "names", "fields"])
+
+
+def landed_text_rows(landed: DataFrame) -> DataFrame:
+    """Every line of every landed CSV as text: is_line, names (the file's header) and fields.
+
+    Each file's header itself comes as a row without values whose is_line is
+    false, so that a file without data lines still tells its columns.
+    """
+    return _spread(landed).mapInPandas(_text_batches, "is_line boolean, names array<string>, fields array<string>")
+
+
+def infer_columns(text_rows: DataFrame) -> DataFrame:
+    """Per header text of :func:`landed_text_rows`: column_name, data_type and non_null_count.
+
+    The type is the first of bigint, double, boolean and string that all values
+    of the column fit, in all files. Digits beyond 64 bits are text, not numbers.
+    """
+    value = F.col("cell.fields")
+    digits = value.rlike(r"^ *[+-]?[0-9]+ *$")
+    whole = digits & value.try_cast("bigint").isNotNull()
+    decimal = value.rlike(r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$") & (whole | ~digits)
+    truth = value.isin("true", "false", "True", "False", "TRUE", "FALSE")
+    fits = lambda condition: F.bool_and(F.when(value.isNotNull(), condition))  # null for a column without values
+    return (text_rows.select(F.explode(F.arrays_zip("names", "fields")).alias("cell"))
+            .groupBy(F.col("cell.names").alias("column_name"))
+            .agg(F.when(fits(whole), "bigint").when(fits(decimal), "double").when(fits(truth), "boolean")
+                 .otherwise("string").alias("data_type"), F.count(value).alias("non_null_count")))
+
+
+def typed_table(text_rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    """The data lines as one table with the given columns; a column that a file lacks is NULL in its rows."""
+    return text_rows.where("is_line").select(*(
+        F.get("fields", (F.array_position("names", F.lit(name)) - 1).cast("int")).cast(kind).alias(name)
+        for name, kind in types.items()))
 
 
 def files_without_rows(landed: DataFrame, rows: DataFrame) -> DataFrame:

@@ -139,3 +139,16 @@ def test_quarantine_job_lets_the_rest_proceed(spark, sf_small, tmp_path):
     staged = spark.read.parquet(out + "_staging")
     raw = read_raw_reports(spark, sf_small)
     assert bad.count() + staged.count() + raw.where("event_date IS NULL").count() == raw.count()
+
+
+def test_a_fault_in_one_layer_fails_only_its_check(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from casework.plans.quality import build_layer_frames, not_null_violations_of
+    from casework.sources.tables import read_raw_reports
+    frames = build_layer_frames(read_raw_reports(spark, sf_small).where("id IS NOT NULL"))
+    before = {(r.layer, r.check, r.column_name): r.failures for r in quality_suite_of(frames).collect()}
+    frames["ml_features"] = frames["ml_features"].withColumn("incident_id", F.lit(None).cast("string"))
+    after = {(r.layer, r.check, r.column_name): r.failures for r in quality_suite_of(frames).collect()}
+    assert {k for k in after if after[k] != before[k]} == {("ml_features", "not_null", "incident_id")}
+    assert {r.layer for r in not_null_violations_of(frames).where("column_name = 'incident_id'").collect()} == {"ml_features"}

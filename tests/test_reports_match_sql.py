@@ -41,6 +41,7 @@ CASES = [
     (R.high_severity_rate_by_state_year, R.HIGH_SEVERITY_RATE_BY_STATE_YEAR_SQL, False),
     (R.top_event_types_per_state, R.TOP_EVENT_TYPES_PER_STATE_SQL, True),
     (R.top_employers, R.TOP_EMPLOYERS_SQL, True),
+    (R.repeat_injury_employers, R.REPEAT_INJURY_EMPLOYERS_SQL, False),
     (R.leakage_counts, R.LEAKAGE_COUNTS_SQL, True),
     (R.narrative_keyword_counts, R.NARRATIVE_KEYWORD_COUNTS_SQL, False),
     (R.preview_rows, R.PREVIEW_ROWS_SQL, True),

@@ -30,6 +30,8 @@ from casework.llm.byte_bpe import ByteBpe, load_bpe
 SEGMENT_CHARS = 50_000
 #: Tokens on either side of a join that are encoded again at first.
 WINDOW_TOKENS = 8
+#: Texts whose ids a task holds at once.
+ENCODED_ROWS = 256
 
 #: Behind the last letter or digit of a run, and between a sign and white space, the tokenizer always splits.
 _BOUNDARY = regex.compile(r"(?<=\p{L})(?!\p{L})|(?<=\p{N})(?!\p{N})|(?<=[^\s\p{L}\p{N}])(?=[ \t\n\r])")
@@ -86,7 +88,7 @@ def join_tree(bpe: ByteBpe, parts: list[np.ndarray]) -> np.ndarray:
 def _encode_batches(batches: Iterator[pa.RecordBatch], path: str, kept: int) -> Iterator[pa.RecordBatch]:
     """Encode the last column and keep the first ``kept`` ones."""
     bpe = load_bpe(path)
-    for batch in batches:
+    for batch in (whole.slice(at, ENCODED_ROWS) for whole in batches for at in range(0, whole.num_rows, ENCODED_ROWS)):
         ids = [bpe.encode(text or "") for text in batch.column(batch.num_columns - 1).to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:kept], pa.array(map(len, ids), pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())],

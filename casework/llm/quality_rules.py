@@ -102,15 +102,17 @@ RULES = [
 
 
 def measure(docs: DataFrame, rules: list[Rule], text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[tuple[Rule, float, float]]:
-    """Each rule with its seconds and its share of rejected rows on the first ``sample_rows`` rows."""
-    sample = docs.select(F.col(text_col).alias("text")).limit(sample_rows).cache()
-    rows = max(sample.count(), 1)
+    """Each rule with its seconds and its share of rejected rows on the first ``sample_rows`` rows.
+
+    Only the verdicts are collected, so Spark reads no more partitions than hold
+    the sample and moves no text.
+    """
     measured = []
     for rule in rules:
+        verdict = F.coalesce(rule.rejects(F.col(text_col)), F.lit(False)).alias("rejected")
         start = time.perf_counter()
-        rejected = sample.where(F.coalesce(rule.rejects(F.col("text")), F.lit(False))).count()
-        measured.append((rule, time.perf_counter() - start, rejected / rows))
-    sample.unpersist()
+        verdicts = [row["rejected"] for row in docs.select(verdict).limit(sample_rows).collect()]
+        measured.append((rule, time.perf_counter() - start, sum(verdicts) / max(len(verdicts), 1)))
     return measured
 
 

@@ -39,8 +39,8 @@ SECRET_NAMES = r"(?i)(password|passwd|token|secret|api[_-]?key)\W*$"
 
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 FEATURES = ["chars", "digits", "letters", "distinct", "dots", "has_at", "has_plus", "luhn", "assigned"]
-#: Documents whose proposals the trees learn from.
-TRAINING_DOCS = 20_000
+#: Proposals that the trees learn from.
+TRAINING_SPANS = 20_000
 TREES, DEPTH = 10, 3
 #: Share of confirmed proposals above a kind's threshold.
 PRECISION = 0.95
@@ -143,19 +143,21 @@ def tree_expression(model: GBTClassificationModel, values: dict[str, Column]) ->
     return score
 
 
-def train(docs: DataFrame, text_col: str = "text", training_docs: int = TRAINING_DOCS):
-    """Learn from up to ``training_docs`` documents with a digit or an at sign.
+def train(docs: DataFrame, text_col: str = "text", training_spans: int = TRAINING_SPANS):
+    """Learn from the first ``training_spans`` proposals.
 
-    Gives the model and each kind's threshold, or (None, {}) where the documents
-    confirm no proposal or all of them.
+    Only their features are collected, so Spark reads no more partitions than
+    hold them and moves no text. Gives the model and each kind's threshold, or
+    (None, {}) where the documents confirm no proposal or all of them.
     """
     text = F.col("text")
-    found = (docs.select(F.col(text_col).alias("text")).where(text.rlike("[0-9@]")).limit(training_docs)
+    found = (docs.select(F.col(text_col).alias("text")).where(text.rlike("[0-9@]"))
              .select(fixed_formats(text).alias("fixed"), F.explode(proposals(text)).alias("span")))
     confirmed = F.exists("fixed", lambda f: overlaps(f, F.col("span"))) | F.col("span")["before"].rlike(SECRET_NAMES)
-    rows = found.select(F.col("span")["kind"].alias("kind"), confirmed.cast("double").alias("label"),
-                        (F.pmod(F.xxhash64("span"), F.lit(2)) == 0).alias("aside"),
-                        *(c.alias(n) for n, c in features(F.col("span")).items())).cache()
+    described = found.select(F.col("span")["kind"].alias("kind"), confirmed.cast("double").alias("label"),
+                             (F.pmod(F.xxhash64("span"), F.lit(2)) == 0).alias("aside"),
+                             *(c.alias(n) for n, c in features(F.col("span")).items()))
+    rows = docs.sparkSession.createDataFrame(described.limit(training_spans).collect(), described.schema).cache()
     try:
         if rows.where("NOT aside").select("label").distinct().count() < 2:
             return None, {}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -289,6 +290,41 @@ def logistic_metrics_by_year(spark: SparkSession, data_dir: str, model_path: str
     return _small_result(scored, build)
 
 
+def retraining_metrics(features: DataFrame) -> DataFrame:
+    """Per event year: quality on it of a severity model trained on all earlier years.
+
+    Years before which only one class occurs are left out. Feature rows are
+    scored by their own year's model and ranked for all years in one pass.
+    """
+    dated = features.where(F.col("event_year").isNotNull())
+    years = dated.groupBy("event_year").agg(
+        F.count("*").alias("rows"), F.count_if(F.col(LABEL) == 1).alias("positives"),
+        F.count_if(F.col(LABEL) == 0).alias("negatives")).orderBy("event_year").collect()
+    sizes, scored, before = [], [], (0, 0, 0)
+    for year, *counts in years:
+        if before[1] and before[2]:
+            fitted = model.fit_severity_model(dated.where(F.col("event_year") < year))
+            scored.append(model.score(fitted, dated.where(F.col("event_year") == year), keep=["event_year", LABEL])
+                          .withColumnRenamed(LABEL, "label"))
+            sizes.append((year, before[0], counts[0], counts[1]))
+        before = tuple(map(sum, zip(before, counts)))
+    table = features.sparkSession.createDataFrame(sizes, "event_year long, train_rows long, rows long, positives long")
+    if not scored:
+        return table.selectExpr("*", "0L AS predicted_positives", "0D AS roc_auc", "0D AS pr_auc")
+
+    def build(cached: DataFrame) -> DataFrame:
+        predicted = cached.groupBy("event_year").agg(F.count_if(F.col("prediction") == 1).alias("predicted_positives"))
+        ranks = metrics.ranking_metrics(cached, ["event_year"]).withColumnRenamed("average_precision", "pr_auc")
+        return table.join(predicted, "event_year").join(ranks, "event_year", "left").orderBy("event_year")
+
+    return _small_result(reduce(DataFrame.unionAll, scored), build)
+
+
+def yearly_retraining_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether yearly retraining withstands the 2024 title recoding: each year scored by a model of the years before."""
+    return retraining_metrics(features_from_dir(spark, data_dir))
+
+
 def harmonized_features_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with every title mapped to its code's canonical title first.
 

@@ -28,13 +28,14 @@ def test_older_delivery_that_lands_second_is_staged(spark, sf_small, halves, tmp
     assert staged.count() == expected
 
 
-def test_merge_runs_add_up(spark, sf_small, halves, tmp_path):
+@pytest.mark.parametrize("job", [deliveries.merge_report_updates, deliveries.report_version_history])
+def test_runs_over_deliveries_add_up(spark, sf_small, halves, tmp_path, job):
     data, path = tmp_path / "data", str(tmp_path / "current")
     read_raw_reports(spark, sf_small).write.parquet(str(data / "injury_reports.parquet"))
     for half in halves:
         half.write.mode("overwrite").parquet(str(data / "report_updates.parquet"))
-        merged = deliveries.merge_report_updates(spark, str(data), path)
-    once = deliveries.merge_report_updates(spark, sf_small, str(tmp_path / "once"))
+        merged = job(spark, str(data), path)
+    once = job(spark, sf_small, str(tmp_path / "once"))
     assert merged.exceptAll(once).count() == 0 and once.exceptAll(merged).count() == 0
 
 

@@ -324,6 +324,12 @@ def solve_penalised(hess: tuple[np.ndarray, np.ndarray, np.ndarray], g: np.ndarr
     return x
 
 
+def fit_inputs(train: DataFrame) -> SeverityModel:
+    """A model with fitted medians and categories but no coefficients, enough to assemble its inputs."""
+    medians, _ = training_facts(train)
+    return SeverityModel(Pipeline(stages=preprocessing_stages(medians)).fit(train.where(F.col(LABEL).isNotNull())), [])
+
+
 def fit_severity_model(train: DataFrame, max_iter: int = 50, tol: float = 1e-6) -> SeverityModel:
     """Fit preprocessing on training rows, then minimise the penalised weighted loss by Newton's method.
 

@@ -186,8 +186,12 @@ def _saved_model(spark: SparkSession, data_dir: str, model_path: str | None) ->
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Non-zero positions and values of the assembled model input of every row with a year."""
-    fitted = _saved_model(spark, data_dir, model_path)
+    """Non-zero positions and values of the assembled model input of every row with a year.
+
+    Medians and categories are those of the model saved at ``model_path``, or of
+    the training years, for which no classifier is fitted.
+    """
+    fitted = _saved_model(spark, data_dir, model_path) if model_path else model.fit_inputs(_train(spark, data_dir))
     rows = features_from_dir(spark, data_dir).where(F.col("event_year").isNotNull())
     return model.feature_entries(fitted, rows, ["incident_id", "event_date"])
 

@@ -105,15 +105,16 @@ def measure(docs: DataFrame, rules: list[Rule], text_col: str = "text", sample_r
     """Each rule with its seconds and its share of rejected rows on the first ``sample_rows`` rows.
 
     Only the verdicts are collected, so Spark reads no more partitions than hold
-    the sample and moves no text.
+    the sample and moves no text. The first rule runs once untimed, so that it
+    isn't charged for opening the table.
     """
     measured = []
-    for rule in rules:
+    for rule in [*rules[:1], *rules]:
         verdict = F.coalesce(rule.rejects(F.col(text_col)), F.lit(False)).alias("rejected")
         start = time.perf_counter()
         verdicts = [row["rejected"] for row in docs.select(verdict).limit(sample_rows).collect()]
         measured.append((rule, time.perf_counter() - start, sum(verdicts) / max(len(verdicts), 1)))
-    return measured
+    return measured[1:]
 
 
 def order_rules(measured: list[tuple[Rule, float, float]]) -> list[Rule]:

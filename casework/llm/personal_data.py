@@ -4,9 +4,10 @@ E-mail addresses, IP addresses, payment cards and phone numbers in their usual
 formats are always found. Beyond these, broad generators propose overlapping
 spans: anything around an at sign, long digit groups, and long mixed strings
 such as access tokens. Gradient-boosted trees score each by its format and
-context. They learn from proposals that a fixed format or a naming word
-confirms, and each kind's threshold is set on proposals kept aside. The trees
-become one SQL expression, so texts are scored where they are read.
+context. They learn from all proposals of the table, of which a fixed format or
+a naming word confirms some, and each kind's threshold is set on all of them
+too. The trees become one SQL expression, so texts are scored where they are
+read.
 """
 
 from __future__ import annotations
@@ -39,8 +40,6 @@ SECRET_NAMES = r"(?i)(password|passwd|token|secret|api[_-]?key)\W*$"
 
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 FEATURES = ["chars", "digits", "letters", "distinct", "dots", "has_at", "has_plus", "luhn", "assigned"]
-#: Proposals that the trees learn from.
-TRAINING_SPANS = 20_000
 TREES, DEPTH = 10, 3
 #: Share of confirmed proposals above a kind's threshold.
 PRECISION = 0.95
@@ -143,31 +142,31 @@ def tree_expression(model: GBTClassificationModel, values: dict[str, Column]) ->
     return score
 
 
-def train(docs: DataFrame, text_col: str = "text", training_spans: int = TRAINING_SPANS):
-    """Learn from the first ``training_spans`` proposals.
+def train(docs: DataFrame, text_col: str = "text"):
+    """Learn from all proposals of the documents.
 
-    Only their features are collected, so Spark reads no more partitions than
-    hold them and moves no text. Gives the model and each kind's threshold, or
-    (None, {}) where the documents confirm no proposal or all of them.
+    Proposals with the same features are counted together, so what the trees pass
+    over many times grows with the variety of proposals and not with their number.
+    Gives the model and each kind's threshold, or (None, {}) where the documents
+    confirm no proposal or all of them.
     """
     text = F.col("text")
     found = (docs.select(F.col(text_col).alias("text")).where(text.rlike("[0-9@]"))
              .select(fixed_formats(text).alias("fixed"), F.explode(proposals(text)).alias("span")))
     confirmed = F.exists("fixed", lambda f: overlaps(f, F.col("span"))) | F.col("span")["before"].rlike(SECRET_NAMES)
     described = found.select(F.col("span")["kind"].alias("kind"), confirmed.cast("double").alias("label"),
-                             (F.pmod(F.xxhash64("span"), F.lit(2)) == 0).alias("aside"),
                              *(c.alias(n) for n, c in features(F.col("span")).items()))
-    rows = docs.sparkSession.createDataFrame(described.limit(training_spans).collect(), described.schema).cache()
+    alike = described.groupBy(described.columns).agg(F.count("*").cast("double").alias("n")).cache()
     try:
-        if rows.where("NOT aside").select("label").distinct().count() < 2:
+        if alike.select("label").distinct().count() < 2:
             return None, {}
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(vectors.transform(rows.where("NOT aside")))
-        scored = rows.where("aside").select("kind", "label", F.round(
-            tree_expression(model, {n: F.col(n) for n in FEATURES}), 6).alias("score"))
-        levels = scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect()
+        model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, weightCol="n").fit(vectors.transform(alike))
+        score = F.round(tree_expression(model, {n: F.col(n) for n in FEATURES}), 6)
+        levels = (alike.groupBy("kind", score.alias("score"))
+                  .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).collect())
     finally:
-        rows.unpersist()
+        alike.unpersist()
     thresholds = {}
     for kind in ADDED_KINDS:  # a few scores per kind, as the trees have few leaves
         right = n = 0

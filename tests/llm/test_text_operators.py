@@ -199,6 +199,18 @@ def test_boosted_trees_find_unnamed_secrets(spark):
     assert all(any(s["kind"] == "secret" for s in r["spans"]) == bool(r["doc_id"] % 3) for r in found)
 
 
+def test_secrets_are_found_behind_many_other_spans(spark):
+    # Made-up addresses and tokens; the tokens all come after 21,000 addresses.
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"name{i}.{k}@mail.example.com" for k in range(10))) for i in range(2100)]
+    for i in range(3000, 3100):
+        token = "".join(rng.choices("0123456789abcdef", k=40))
+        rows.append((i, f"log in with token = \"{token}\" now" if i % 2 else f"order 2024-{i:08d}-part of the list"))
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 3000").collect()
+    assert len(found) == 100
+    assert all(any(s["kind"] == "secret" for s in r["spans"]) == bool(r["doc_id"] % 2) for r in found)
+
+
 def test_quality_scores_on_held_out_labels(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(2, 8)))

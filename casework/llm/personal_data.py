@@ -2,12 +2,13 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers in their usual
 formats are always found. Beyond these, broad generators propose overlapping
-spans: anything around an at sign, long digit groups, and long mixed strings
-such as access tokens. Gradient-boosted trees score each by its format and
-context. They learn from all proposals of the table, of which a fixed format or
-a naming word confirms some, and each kind's threshold is set on all of them
-too. The trees become one SQL expression, so texts are scored where they are
-read.
+spans: anything around an at sign, long digit groups, IPv6 addresses, and long
+mixed strings such as access tokens. Those that a word in front names, as in
+"call (555) 010-9999", are personal data, and so are IPv6 addresses.
+Gradient-boosted trees find others like them by format and context. They learn
+from all proposals of the table outside the fixed formats, the only ones they
+can add, and each kind's threshold is set on the same. The trees become one SQL
+expression, so texts are scored where they are read.
 """
 
 from __future__ import annotations
@@ -35,13 +36,25 @@ IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[
 AROUND_AT = r"(?<![^\s@])[^\s@]++@[^\s@]++"
 DIGIT_GROUPS = r"(?<![A-Za-z0-9])[+(]?[0-9](?:[ ().-]{0,2}+[0-9]){6,}+(?![A-Za-z])"
 MIXED_STRING = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{14,}+"
-#: Words that name a secret in front of it.
-SECRET_NAMES = r"(?i)(password|passwd|token|secret|api[_-]?key)\W*$"
+# Addresses in the ranges in use: global, private, link-local and multicast.
+IPV6 = (r"(?i)(?<![a-z0-9:.])(?:[23][0-9a-f]{3}|f[c-f][0-9a-f]{2})(?=:)(?::[0-9a-f]{1,4})*+"
+        r"(?:::(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4})*+)?+)?+(?![a-z0-9])")
+#: Payment cards with fewer than 16 digits.
+SHORT_CARD = r"^(3[47][0-9]{13}|3[068][0-9]{12})$"
+DATE = r"^((19|20)[0-9]{2}[-. ][0-9]{1,2}[-. ][0-9]{1,2}|[0-9]{1,2}[-. ][0-9]{1,2}[-. ](19|20)[0-9]{2})(?![0-9])"
+#: Words that name a span of each kind in front of it.
+NAMES = {
+    "email": r"(?i)\b(e-?mail|mail|mailto|courriel|correo)(\W+(me|us|at|to|is|address))*\W*$",
+    "card": r"(?i)\b(card|visa|mastercard|amex|karte|kreditkarte|carte|tarjeta)(\W+(number|no|nr|is))*\W*$",
+    "phone": (r"(?i)\b(call|dial|phone|telephone|tel|mobile|cell|fax|telefon|handy|t[eé]l[eé]phone|t[eé]l|tel[eé]fono|m[oó]vil)"
+              r"(\W+(me|us|at|on|is|number|no|nr))*\W*$"),
+    "secret": r"(?i)(password|passwd|token|secret|api[_-]?key)\W*$",
+}
 
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 FEATURES = ["chars", "digits", "letters", "distinct", "dots", "has_at", "has_plus", "luhn", "assigned"]
 TREES, DEPTH = 10, 3
-#: Share of confirmed proposals above a kind's threshold.
+#: Share of named proposals above a kind's threshold.
 PRECISION = 0.95
 
 
@@ -98,15 +111,37 @@ def fixed_formats(text: Column) -> Column:
         find(text, PHONE, "phone", r"\+[0-9]", lambda v: F.length(digits(v)).between(8, 15)))
 
 
+def digit_kind(value: Column) -> Column:
+    """Whether a digit group would be a payment card or a phone number."""
+    short = digits(value).rlike(SHORT_CARD) & luhn(value)
+    return F.when((F.length(digits(value)) >= 16) | short, "card").otherwise("phone")
+
+
+def is_ipv6(value: Column) -> Column:
+    groups = F.size(F.array_remove(F.split(value, ":"), ""))
+    return F.when(value.contains("::"), groups < 8).otherwise(groups == 8) & value.rlike("[0-9]")
+
+
 def proposals(text: Column) -> Column:
     """Spans that may be personal data, many of them not, which may overlap each other."""
     text = F.coalesce(text, F.lit(""))
     return F.concat(
         find(text, AROUND_AT, "email", "@"),
-        find(text, DIGIT_GROUPS, lambda v: F.when(F.length(digits(v)) >= 16, "card").otherwise("phone"), "[0-9]"),
+        find(text, DIGIT_GROUPS, digit_kind, "[0-9]"),
+        find(text, IPV6, "ip", "::|(?:[0-9A-Fa-f]{1,4}:){7}", is_ipv6),
         find(text, MIXED_STRING, "secret", "[0-9]"))
 
 
+def named(span: Column) -> Column:
+    """Whether a proposal is surely personal data: a word in front names its kind, or it is an IPv6 address.
+
+    Numbers that fail the checksum are no payment cards, and dates no phone numbers.
+    """
+    says = lambda kind: (span["kind"] == kind) & span["before"].rlike(NAMES[kind])
+    return ((span["kind"] == "ip") | says("secret") | says("email") | (says("card") & luhn(span["value"]))
+            | (says("phone") & ~span["value"].rlike(DATE)))
+
+
 def overlaps(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
@@ -143,19 +178,19 @@ def tree_expression(model: GBTClassificationModel, values: dict[str, Column]) ->
 
 
 def train(docs: DataFrame, text_col: str = "text"):
-    """Learn from all proposals of the documents.
+    """Learn from all proposals of the documents that no fixed format covers.
 
     Proposals with the same features are counted together, so what the trees pass
     over many times grows with the variety of proposals and not with their number.
-    Gives the model and each kind's threshold, or (None, {}) where the documents
-    confirm no proposal or all of them.
+    Gives the model and each kind's threshold, or (None, {}) where none or all
+    of them are named.
     """
     text = F.col("text")
     found = (docs.select(F.col(text_col).alias("text")).where(text.rlike("[0-9@]"))
              .select(fixed_formats(text).alias("fixed"), F.explode(proposals(text)).alias("span")))
-    confirmed = F.exists("fixed", lambda f: overlaps(f, F.col("span"))) | F.col("span")["before"].rlike(SECRET_NAMES)
-    described = found.select(F.col("span")["kind"].alias("kind"), confirmed.cast("double").alias("label"),
-                             *(c.alias(n) for n, c in features(F.col("span")).items()))
+    free = found.where(~F.exists("fixed", lambda f: overlaps(f, F.col("span"))))
+    described = free.select(F.col("span")["kind"].alias("kind"), named(F.col("span")).cast("double").alias("label"),
+                            *(c.alias(n) for n, c in features(F.col("span")).items()))
     alike = described.groupBy(described.columns).agg(F.count("*").cast("double").alias("n")).cache()
     try:
         if alike.select("label").distinct().count() < 2:
@@ -178,24 +213,23 @@ def train(docs: DataFrame, text_col: str = "text"):
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", fixed_col: str = "fixed_spans", spans_col: str = "spans") -> DataFrame:
-    """Every row with its spans of fixed formats and with all its spans, those the trees add included.
+    """Every row with its spans of fixed formats and with all its spans, named ones and those the trees add included.
 
     A span has kind, start and end (in characters, end exclusive), value and
-    before. Added spans never overlap a fixed one or a better added one. Null and
+    before. Added spans never overlap a fixed one or a better added one; named ones are the best. Null and
     empty texts have no spans; existing columns of the two names are replaced.
     """
     model, thresholds = train(docs, text_col)
     docs = docs.withColumn(fixed_col, fixed_formats(F.col(text_col)))
-    if not thresholds:
-        return docs.withColumn(spans_col, F.col(fixed_col))
+    score = lambda s: tree_expression(model, features(s)) if model else F.lit(0.0)
 
     def added(fixed: Column) -> Column:
         free = F.filter(proposals(F.col(text_col)), lambda s: ~F.exists(fixed, lambda f: overlaps(f, s)))
-        scored = F.transform(free, lambda s: F.struct(tree_expression(model, features(s)).alias("score"), s.alias("span")))
+        scored = F.transform(free, lambda s: F.struct(named(s).alias("named"), score(s).alias("score"), s.alias("span")))
         limit = lambda kind: F.coalesce(*(F.when(kind == k, F.lit(t)) for k, t in thresholds.items()), F.lit(float("inf")))
-        good = F.filter(scored, lambda s: s["score"] >= limit(s["span"]["kind"]))
+        good = F.filter(scored, lambda s: s["named"] | (s["score"] >= limit(s["span"]["kind"])))
         # At equal scores the longer span wins, then the earlier one.
-        rank = lambda s: F.struct(-s["score"], s["span"]["start"] - s["span"]["end"], s["span"]["start"], s["span"]["kind"])
+        rank = lambda s: F.struct(~s["named"], -s["score"], s["span"]["start"] - s["span"]["end"], s["span"]["start"], s["span"]["kind"])
         better = lambda s, o: overlaps(o["span"], s["span"]) & (rank(o) < rank(s))
         return let(good, lambda all_: F.transform(F.filter(all_, lambda s: ~F.exists(all_, lambda o: better(s, o))), lambda s: s["span"]))
 

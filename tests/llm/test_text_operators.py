@@ -211,6 +211,20 @@ def test_secrets_are_found_behind_many_other_spans(spark):
     assert all(any(s["kind"] == "secret" for s in r["spans"]) == bool(r["doc_id"] % 2) for r in found)
 
 
+def test_personal_data_outside_the_fixed_formats(spark):
+    # Made-up numbers and addresses; the card number is a well-known test number.
+    wanted = [("please call (555) 010-{:04d} today", "phone"), ("host 2001:db8::{:x}: no answer", "ip"), ("mail ops{}@intranet now", "email"),
+              ("from 2001:db8:0:0:1:0:0:{:x}.", "ip"), ("card 3782 822463 10005, order {}", "card")]
+    others = ["call on 2024-01-15, item {}", "card 1234 5678 1234 {:04d}", "part 77-{:04d}-3311 of the list", "at 12:30:45 x[2::{}]", "bad::cafe {}"]
+    rows = [(i, f"+1 (555) 010-{i:04d} and " + text.format(i), kind) for i in range(1000, 1040)
+            for text, kind in [*wanted, *((t, None) for t in others)]]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, kind string")).collect()
+    for r in found:
+        assert [s["kind"] for s in r["spans"] if s not in r["fixed_spans"]] == ([r["kind"]] if r["kind"] else []), r["text"]
+    few = spark.createDataFrame([(1, "tel. 555 010 9999")], "doc_id long, text string")
+    assert personal_data.redact(few).first()["text"] == "tel. <PHONE>"
+
+
 def test_quality_scores_on_held_out_labels(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(2, 8)))

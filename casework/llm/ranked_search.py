@@ -124,7 +124,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     whole text, repeated words counting each time. Columns: query_id, rank (from
     1), ``id_col`` and score. Equal scores rank by id. Queries without a word in
     common with any document give no rows; null and empty texts match nothing,
-    rows without an id are left out, and repeated documents each take a rank.
+    rows without an id are left out, and repeated documents each take a rank. A
+    repeated query is answered once; an id with several texts has an answer for each.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -140,10 +141,11 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     count, mean_length = total[0] or 0, (total[1] or 0) / max(total[0] or 0, 1)
     queries = clean(queries)
     blocks = -(-queries.count() // QUERY_BLOCK)
-    results = spark.createDataFrame([], "query_id long, best array<struct<loss:double,id:long>>")
+    results = spark.createDataFrame([], "query_id long, query int, best array<struct<loss:double,id:long>>")
     for n in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == n).collect()  # about QUERY_BLOCK rows
-        asked = [(row["id"], *text_terms(row["text"])) for row in rows]
+        # All texts of an id are in one block, so their places in it tell them apart.
+        asked = [(row["id"], *text_terms(row["text"])) for row in dict.fromkeys(rows)]
         wanted = spark.sparkContext.broadcast(np.unique(np.concatenate([np.empty(0, np.uint64), *(t for _, t, _ in asked)])))
 
         def frequencies(batches: Iterator[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
@@ -158,7 +160,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
         summed = index.select("terms", "df").mapInArrow(frequencies, "term int, df long").groupBy("term").agg(F.sum("df").alias("df")).toPandas()
         df[summed["term"]] = summed["df"]
         idf = np.log(1 + (count - df + 0.5) / (df + 0.5))
-        weighted = spark.sparkContext.broadcast([(q, t, idf[np.searchsorted(wanted.value, t)] * c) for q, t, c in asked if len(t)])
+        weighted = spark.sparkContext.broadcast([(q, n, t, idf[np.searchsorted(wanted.value, t)] * c) for n, (q, t, c) in enumerate(asked) if len(t)])
 
         def find(batches: Iterator[pa.RecordBatch], weighted=weighted) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -166,13 +168,13 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
                     shard = Shard(_parts(batch, row), mean_length)
                     if not len(shard.terms):
                         continue
-                    found = [(q, *shard.top(t, w, k)) for q, t, w in weighted.value]
+                    found = [(q, n, *shard.top(t, w, k)) for q, n, t, w in weighted.value]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([q for q, _, _ in found], pa.int64()),
-                         pa.array([[{"loss": -s, "id": i} for i, s in zip(ids.tolist(), scores.tolist())] for _, ids, scores in found],
-                                  pa.list_(pa.struct([("loss", pa.float64()), ("id", pa.int64())])))], ["query_id", "best"])
+                        [pa.array([q for q, *_ in found], pa.int64()), pa.array([n for _, n, *_ in found], pa.int32()),
+                         pa.array([[{"loss": -s, "id": i} for i, s in zip(ids.tolist(), scores.tolist())] for *_, ids, scores in found],
+                                  pa.list_(pa.struct([("loss", pa.float64()), ("id", pa.int64())])))], ["query_id", "query", "best"])
 
         results = results.unionAll(index.mapInArrow(find, results.schema))
-    merged = results.groupBy("query_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best"))
+    merged = results.groupBy("query_id", "query").agg(F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best"))
     return merged.select("query_id", F.posexplode("best").alias("at", "hit")).select(
         "query_id", (F.col("at") + 1).alias("rank"), F.col("hit.id").alias(id_col), (-F.col("hit.loss")).alias("score"))

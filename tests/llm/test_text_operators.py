@@ -263,6 +263,14 @@ def test_search_equals_scoring_every_document(docs, empty, texts, monkeypatch):
     assert ranked_search.search(empty, docs).count() == 0 and ranked_search.search(docs, empty).count() == 0
 
 
+def test_repeated_queries_keep_all_their_answers(spark, docs):
+    one, two = docs.where("doc_id = 20"), docs.where("doc_id = 40").withColumn("doc_id", F.lit(20).cast("long"))
+    answers = lambda queries: sorted(tuple(r) for r in ranked_search.search(docs, queries, k=4).collect())
+    assert len(answers(one)) == 4
+    assert answers(one.unionAll(one)) == answers(one)
+    assert answers(one.unionAll(two)) == sorted(answers(one) + answers(two))
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     # Made-up crawl records.
     ok = "HTTP/1.1 200 OK\r\nContent-Length: 9\r\nETag: \"{}\"\r\nX: old"

@@ -149,8 +149,8 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
     for batch in batches:
         sets = [ngram_set(text.as_py(), words) for text in batch.column(1)]
         digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary())],
-                                         ["doc", "n_ngrams", "digest"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary())],
+                                         ["doc", "version", "n_ngrams", "digest"])
 
 
 def _key_batches(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -169,19 +169,19 @@ def _search_cells(batches: Iterator[pa.RecordBatch], words: int, percent: int) -
     cell, sets = None, {}
 
     def links() -> pa.RecordBatch:
-        docs = sorted(sets, key=lambda doc: len(sets[doc]))
+        docs = sorted(sets, key=lambda row: len(sets[row]))
         root = linked([sets[doc] for doc in docs], percent) if len(docs) > 1 else np.arange(len(docs))
-        ids = np.array(docs, np.int64)
+        ids = np.array([doc for doc, _ in docs], np.int64)
         moved = root != np.arange(len(root))
         return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
 
     for batch in batches:
-        for key, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
+        for key, doc, version, text in zip(*(c.to_pylist() for c in batch.columns)):
             if key != cell:
                 if sets:
                     yield links()
                 cell, sets = key, {}
-            sets[doc] = ngram_set(text, words)
+            sets[doc, version] = ngram_set(text, words)
     if sets:
         yield links()
 
@@ -194,13 +194,15 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80, id
     component_id, the smallest id reachable over links, a document's own
     included. Null texts and texts without words are linked with nothing. Ids are
     whole numbers; a row without one has a null component and links nothing, and
-    rows that repeat an id count as one document. Every input row gives one row.
+    rows that repeat an id count as one document, linked by each of its texts.
+    Every input row gives one row.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    described = docs.mapInArrow(partial(_describe, words=words), "doc long, n_ngrams long, digest binary").checkpoint()
+    docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"),
+                       F.xxhash64(text_col).alias("version"))  # tells the texts of a repeated id apart
+    described = docs.mapInArrow(partial(_describe, words=words), "doc long, version long, n_ngrams long, digest binary").checkpoint()
     known = described.where("doc IS NOT NULL AND digest IS NOT NULL")
-    same = known.groupBy("digest").agg(F.min("doc").alias("first"))
+    same = known.groupBy("digest").agg(F.min("doc").alias("first"), F.min_by("version", "doc").alias("version"))
     keyed = (docs.where("doc IS NOT NULL").select("text")
              .mapInArrow(partial(_key_batches, words=words, percent=percent), "node long, keys array<long>")
              .select("node", F.explode("keys").alias("key"))
@@ -210,16 +212,21 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80, id
               .where("leader != last").drop("last"))
     node = F.conv(F.substring(F.hex("digest"), 1, 16), 16, -10).cast("long")
     members = (keyed.join(shared, "key").select("leader", "node").distinct()
-               .join(same.select(node.alias("node"), F.col("first").alias("doc")), "node").select("leader", "doc").checkpoint())
+               .join(same.select(node.alias("node"), F.col("first").alias("doc"), "version"), "node").select("leader", "doc", "version").checkpoint())
     parts = members.groupBy("leader").agg(F.ceil(F.count("*") / CELL_DOCS).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")
+    own = F.pmod(F.xxhash64("doc", "version"), F.col("parts")).cast("int")
     cells = (members.join(parts, "leader").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("doc", F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
-    links = (cells.join(docs, "doc").select("cell", "doc", "text")
+             .select("doc", "version", F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
+    links = (cells.join(docs, ["doc", "version"]).select("cell", "doc", "version", "text")
              .repartition("cell").sortWithinPartitions("cell")
              .mapInArrow(partial(_search_cells, words=words, percent=percent), "a long, b long"))
-    components = connected_components(links)
+    content = F.xxhash64("digest")
+    repeated = (described.where("doc IS NOT NULL").groupBy("doc").agg(F.min(content).alias("low"), F.max(content).alias("high"))
+                .where("low != high").select("doc"))
+    own_texts = (known.select("doc", "digest").join(repeated, "doc").join(same, "digest").where("doc != first")
+                 .select(F.col("doc").alias("a"), F.col("first").alias("b")))
+    components = connected_components(links.unionAll(own_texts))
     return (described.select("doc", "n_ngrams", "digest").join(same, "digest", "left")
-            .join(components, F.col("first") == F.col("node"), "left")
+            .join(components, F.coalesce("first", "doc") == F.col("node"), "left")
             .select(F.col("doc").alias(id_col), "n_ngrams", F.when(F.col("doc").isNotNull(), F.coalesce("component", "first", "doc")).alias("component_id")))

@@ -162,6 +162,15 @@ def test_similarity_components_equal_all_pairs(docs, texts, n, percent):
     assert {(r["doc_id"], r["n_ngrams"], r["component_id"]) for r in rows} == {(i, len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_all_texts_of_a_repeated_id_link_it(spark):
+    text = lambda start, last: " ".join(f"w{n}" for n in range(start, start + 100)) + last
+    rows = [(5, text(0, "")), (5, text(200, "")), (5, ""), (2, text(0, " x")), (3, text(200, " y")), (4, text(400, "")), (6, text(400, "")), (6, text(0, " z"))]
+    for order in (rows, rows[::-1]):
+        table = spark.createDataFrame(order, "doc_id long, text string").coalesce(1)
+        found = [(r["doc_id"], r["component_id"]) for r in similarity_join.similarity_components(table, 3, 80).collect()]
+        assert sorted(found) == sorted((i, 2) for i, _ in rows)
+
+
 def test_large_blocks_are_split_into_cells(docs, monkeypatch):
     whole = set(similarity_join.similarity_components(docs, 3, 80).collect())
     monkeypatch.setattr(similarity_join, "CELL_DOCS", 2)

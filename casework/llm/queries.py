@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm import byte_bpe, encode, line_dedup, packing, personal_data, quality_classifier, quality_rules, ranked_search, similarity_join, token_counts
+from casework.llm import byte_bpe, encode, line_dedup, packing, personal_data, quality_classifier, quality_rules, ranked_search, repeated_passages, similarity_join, token_counts
 from casework.sources.tables import scan_table
 
 #: The id that closes a document in a packed sequence.
@@ -104,3 +104,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all documents for the text of every twentieth one."""
     docs = scan_table(spark, data_dir, "documents")
     return ranked_search.search(docs, docs.where("doc_id % 20 = 0"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its bytes, how many lie in 200-byte strings found elsewhere too, and a digest of the rest."""
+    cut = repeated_passages.remove_repeated_passages(scan_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -12,8 +12,9 @@ into one of twice the size, so that n batches leave at most log n arrays.
 
 An anchor that repeats is only a candidate. All strings around one anchor form a
 segment; equal segments repeat as a whole. Where the same anchor has different
-surroundings, every single string of the segment is compared. Strings are
-compared by 64-bit hashes throughout.
+surroundings, its segments are compared in groups of neighbouring strings, and
+where only the core of a group repeats, string by string. Strings are compared by
+64-bit hashes throughout.
 
 No task sees all copies of a common string: whatever repeats within one Arrow
 batch is settled there, and a batch passes on at most two rows for each anchor.
@@ -36,7 +37,9 @@ from casework.session import join_path, new_run_folder, session_conf
 #: Bytes of a string that may occur only once.
 LENGTH = 200
 #: Bytes at an anchor that decide whether two suffixes may match.
-ANCHOR = 100
+ANCHOR = 50
+#: Neighbouring strings that are compared as one where segments differ.
+GROUP = 10
 #: Parts in which the documents are added to the index.
 BATCHES = 4
 
@@ -129,6 +132,28 @@ def _segments(text: bytes, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...
                    _places(text, first + offset, number))
 
 
+def _groups(text: bytes, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The strings of the given places in groups by their distance from the anchor.
+
+    Gives a hash of the bytes that all strings of a whole group share, which is the
+    same wherever any of them repeats, and a hash of all bytes of the strings at hand.
+    """
+    starts, counts = _read_places(text, places)
+    for offset, data in _blocks(np.frombuffer(text, np.uint8)):
+        here = (starts >= offset) & (starts < offset + _BLOCK)
+        if here.any():
+            block, first, number = _Block(data), starts[here] - offset, counts[here]
+            anchors = first[:, None] + np.arange(LENGTH - ANCHOR + 1)
+            far = block.hashes(anchors, anchors + ANCHOR).argmin(axis=1)  # distance of the first string
+            near = far - number + 1
+            groups = far // GROUP - near // GROUP + 1
+            row = np.repeat(np.arange(len(first)), groups)
+            base = GROUP * (far[row] // GROUP - np.arange(len(row)) + np.repeat(np.cumsum(groups) - groups, groups))
+            anchor, high, low = (first + far)[row], np.minimum(far[row], base + GROUP - 1), np.maximum(near[row], base)
+            core = block.hashes(anchor - base, anchor - base - GROUP + 1 + LENGTH)
+            yield core, block.hashes(anchor - high, anchor - low + LENGTH), _places(text, anchor - high + offset, high - low + 1)
+
+
 def _strings(text: bytes, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Hash of every single string of the given places."""
     starts, counts = _read_places(text, places)
@@ -219,6 +244,34 @@ def _told(columns: list[np.ndarray], before: list[np.ndarray] | None, count: int
             yield _rows(*(columns[i][at] for i in range(4)), np.full(len(at), state))
 
 
+def _merge_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of all suffixes that a new one matches, from rows sorted by key, new ones first."""
+    held = None
+    for batch in batches:
+        columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
+        if held is not None:
+            columns = [np.concatenate([h, c]) for h, c in zip(held, columns)]
+        if len(columns[0]):
+            waiting = 0 if held is None else len(held[0]) - 1  # a row told before, which starts the group at hand
+            matched, old = _matched(*columns[:2])
+            yield _place_rows(columns, np.flatnonzero(matched[waiting:-1]) + waiting)
+            held = [c[-2:].copy() for c in columns]
+            held[1][:] = old[-2:]
+    if held is not None:
+        yield _place_rows(held, np.flatnonzero(_matched(*held[:2])[0][-1:]) + len(held[0]) - 1)
+
+
+def _matched(key: np.ndarray, old: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows share their key with another in a group that begins with a new one, and whether the group's first is old."""
+    same = np.concatenate([[False], key[1:] == key[:-1], [False]])
+    first_old = old[np.maximum.accumulate(np.where(same[:-1], 0, np.arange(len(key))))]
+    return (same[:-1] | same[1:]) & ~first_old, first_old
+
+
+def _place_rows(columns: list[np.ndarray], rows: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(columns[2][rows]), pa.array(columns[3][rows])], ["doc", "at"])
+
+
 def _repeated_anchors(docs: DataFrame, batches: int) -> DataFrame:
     """Places (doc, at) of all anchors that occur more than once, found batch by batch."""
     spark, run = docs.sparkSession, f"anchors_{uuid.uuid4().hex[:12]}"
@@ -236,17 +289,15 @@ def _repeated_anchors(docs: DataFrame, batches: int) -> DataFrame:
                       .repartition(buckets, "key"), f"batch{number}")
         while len(levels) > 1 and levels[-1][0] == levels[-2][0]:
             (size, left), (_, right) = levels.pop(), levels.pop()
-            merged = left.unionAll(right).groupBy("key").agg(F.min_by("doc", "at").alias("doc"), F.min("at").alias("at"))
-            levels.append((2 * size, store(merged, f"merged{number}_{size}")))
+            levels.append((2 * size, store(left.unionAll(right).repartition(buckets, "key"), f"merged{number}_{size}")))
         suffixes = array.where(F.col("state") == _OPEN).select("key", "doc", "at")
-        scanned = suffixes.withColumn("new", F.lit(True))
+        family = suffixes.withColumn("old", F.lit(False))
         for _, level in levels:
-            scanned = scanned.unionAll(level.withColumn("new", F.lit(False)))
-        repeated = scanned.groupBy("key").agg(F.count("*").alias("n"), F.max("new").alias("new")).where("n > 1 AND new")
-        places = (scanned.join(repeated.hint("merge"), "key", "left_semi").select("doc", "at")
-                  .unionAll(array.where(F.col("state") == _SURE).select("doc", "at")))
+            family = family.unionAll(level.withColumn("old", F.lit(True)))
+        matched = (family.select("key", "old", "doc", "at").repartition(buckets, "key").sortWithinPartitions("key", "old")
+                   .mapInArrow(_merge_scan, "doc long, at long"))
         path = join_path(folder, f"found{number}")
-        places.write.parquet(path)
+        matched.unionAll(array.where(F.col("state") == _SURE).select("doc", "at")).write.parquet(path)
         found.append(path)
         levels.append((1, suffixes))
     return spark.read.parquet(*found)
@@ -288,19 +339,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("doc"), F.col(text_col).alias("text"),
                        F.col(id_col).alias("id"))
 
-    def with_places(places: DataFrame) -> DataFrame:
+    def with_places(places: DataFrame, how: str) -> DataFrame:
         listed = places.groupBy("doc").agg(F.collect_list("at").alias("places"))  # bounded by the length of a document
-        return docs.join(listed.hint("shuffle_hash"), "doc", "left").select("doc", "text", "places", "id")
+        return docs.join(listed.hint("shuffle_hash"), "doc", how).select("doc", "text", "places", "id")
 
-    def settled(rows: DataFrame) -> DataFrame:
+    def compared(places: DataFrame, find: Callable) -> DataFrame:
+        rows = with_places(places, "inner").mapInArrow(_describe(find), _ROWS)
         return rows.repartition("key").sortWithinPartitions("key", "sub").mapInArrow(_settle, _ROWS)
 
     # The tables of the index are read by bucket, so that scanning and merging them needs no shuffle.
     with session_conf(docs.sparkSession, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
         anchors = _repeated_anchors(docs, batches)
-    segments = settled(with_places(anchors).mapInArrow(_describe(_segments), _ROWS))
-    strings = settled(with_places(segments.where(F.col("state") == _COMPARE)).mapInArrow(_describe(_strings), _ROWS))
-    repeated = segments.unionAll(strings).where(F.col("state") == _SURE)
-    return with_places(repeated).mapInArrow(
+    segments = compared(anchors, _segments)
+    groups = compared(segments.where(F.col("state") == _COMPARE), _groups)
+    strings = compared(groups.where(F.col("state") == _COMPARE), _strings)
+    repeated = segments.unionAll(groups).unionAll(strings).where(F.col("state") == _SURE)
+    return with_places(repeated, "left").mapInArrow(
         _cut, f"id {docs.schema['id'].dataType.simpleString()}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     ).withColumnRenamed("id", id_col)

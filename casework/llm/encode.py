@@ -13,6 +13,7 @@ every pair of neighbouring tokens is.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -85,14 +86,29 @@ def join_tree(bpe: ByteBpe, parts: list[np.ndarray]) -> np.ndarray:
     return parts[0]
 
 
-def _encode_batches(batches: Iterator[pa.RecordBatch], path: str, kept: int) -> Iterator[pa.RecordBatch]:
+_IDS, _DIGESTS = "ids binary", "ids_sha256 string, decoded_sha256 string"
+
+
+def _result(bpe: ByteBpe, encoded: list[np.ndarray], result: str) -> list[pa.Array]:
+    """The ids as bytes, or digests of them and of the text decoded from them."""
+    if result == _IDS:
+        return [pa.array([i.tobytes() for i in encoded], pa.binary())]
+    return [pa.array([hashlib.sha256(i.tobytes()).hexdigest() for i in encoded], pa.string()),
+            pa.array([hashlib.sha256(bpe.decode(i).encode()).hexdigest() for i in encoded], pa.string())]
+
+
+def _names(result: str) -> list[str]:
+    return [column.split()[0] for column in result.split(", ")]
+
+
+def _encode_batches(batches: Iterator[pa.RecordBatch], path: str, kept: int, result: str = _IDS) -> Iterator[pa.RecordBatch]:
     """Encode the last column and keep the first ``kept`` ones."""
     bpe = load_bpe(path)
     for batch in (whole.slice(at, ENCODED_ROWS) for whole in batches for at in range(0, whole.num_rows, ENCODED_ROWS)):
         ids = [bpe.encode(text or "") for text in batch.column(batch.num_columns - 1).to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:kept], pa.array(map(len, ids), pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())],
-            [*batch.schema.names[:kept], "n_tokens", "ids"])
+            [*batch.columns[:kept], pa.array(map(len, ids), pa.int64()), *_result(bpe, ids, result)],
+            [*batch.schema.names[:kept], "n_tokens", *_names(result)])
 
 
 def _segment_batches(batches: Iterator[pa.RecordBatch], path: str, size: int) -> Iterator[pa.RecordBatch]:
@@ -108,15 +124,15 @@ def _segment_batches(batches: Iterator[pa.RecordBatch], path: str, size: int) ->
                 ["key", "text_no", "segment", "run", "text"])
 
 
-def _join_document(table: pa.Table, path: str) -> pa.Table:
+def _join_document(table: pa.Table, path: str, result: str) -> pa.Table:
     bpe = load_bpe(path)
     table = table.sort_by("segment")
     runs: dict[int, list[np.ndarray]] = {}
     for run, ids in zip(table["run"].to_pylist(), table["ids"].to_pylist()):
         runs.setdefault(run, []).append(np.frombuffer(ids, np.uint32))
     ids = np.concatenate([join_tree(bpe, parts) for parts in runs.values()])
-    return table.slice(0, 1).select(["key"]).append_column(
-        "n_tokens", pa.array([len(ids)], pa.int64())).append_column("ids", pa.array([ids.tobytes()], pa.binary()))
+    return pa.Table.from_arrays([table["key"].slice(0, 1), pa.array([len(ids)], pa.int64()), *_result(bpe, [ids], result)],
+                                ["key", "n_tokens", *_names(result)])
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -127,23 +143,35 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     has no ids. Every input row gives one row, repeated rows and null ids
     included; other columns are left out, whatever their names.
     """
+    return _encode(docs, tokenizer_path, id_col, text_col, segment_chars, _IDS)
+
+
+def round_trip_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
+                       segment_chars: int = SEGMENT_CHARS) -> DataFrame:
+    """As ``encode_texts``, with digests of the ids and of the text decoded from them in place of the ids.
+
+    Each text is encoded, decoded and digested at once, so that neither ids nor decoded texts leave the task.
+    """
+    return _encode(docs, tokenizer_path, id_col, text_col, segment_chars, _DIGESTS)
+
+
+def _encode(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str, segment_chars: int, result: str) -> DataFrame:
     docs = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
     key = docs.schema["key"].dataType
-    encoded = T.StructType([T.StructField("key", key), T.StructField("n_tokens", T.LongType()),
-                            T.StructField("ids", T.BinaryType())])
+    encoded = f"key {key.simpleString()}, n_tokens long, {result}"
     parts = T.StructType([T.StructField("key", key), T.StructField("text_no", T.LongType()),
                           T.StructField("segment", T.IntegerType()), T.StructField("run", T.IntegerType())])
     is_long = F.coalesce(F.length("text"), F.lit(0)) > segment_chars
-    short = docs.where(~is_long).mapInArrow(partial(_encode_batches, path=tokenizer_path, kept=1), encoded)
+    short = docs.where(~is_long).mapInArrow(partial(_encode_batches, path=tokenizer_path, kept=1, result=result), encoded)
     spread = (docs.where(is_long)
               .mapInArrow(partial(_segment_batches, path=tokenizer_path, size=segment_chars),
                           T.StructType([*parts, T.StructField("text", T.StringType())]))
               .repartition("text_no", "segment")
               .mapInArrow(partial(_encode_batches, path=tokenizer_path, kept=4),
-                          T.StructType([*parts, *encoded[1:]])))
+                          T.StructType([*parts, T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])))
 
     def join_document(table: pa.Table) -> pa.Table:
-        return _join_document(table, tokenizer_path)
+        return _join_document(table, tokenizer_path, result)
 
     joined = spread.groupBy("text_no").applyInArrow(join_document, encoded)
     return short.unionAll(joined).withColumnRenamed("key", id_col)

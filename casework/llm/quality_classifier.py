@@ -147,12 +147,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn: Column, id_col: st
     Labels are learned from the rows of ``labels`` for which ``learn`` holds;
     null labels and labels without a document are ignored. Only the text enters a
     score: null and empty texts share one, and repeated rows score alike. Without
-    any usable label the function raises ValueError.
+    any usable label the function raises ValueError, unless there are no documents
+    at all, which give no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     key = docs.schema[id_col].dataType.simpleString()
     described = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).mapInArrow(
         _describe, f"doc {key}, stats array<double>").checkpoint()
+    if described.isEmpty():
+        return described.select(F.col("doc").alias(id_col), F.lit(0.0).alias("score"))
     known = labels.where(learn).select(F.col(id_col).alias("doc"), F.col(label_col).cast("int").alias("label")).where("label IS NOT NULL")
     model = fit(described.join(known, "doc").select("doc", "stats", "label"))
     return described.mapInArrow(partial(_score, model=model), f"doc {key}, score double").withColumnRenamed("doc", id_col)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.llm import byte_bpe, encode, line_dedup, packing, personal_data, quality_classifier, quality_rules, ranked_search, repeated_passages, similarity_join, token_counts
+from casework.session import ensure_checkpoint_dir
 from casework.sources.tables import scan_table
 
 #: The id that closes a document in a packed sequence.
@@ -19,7 +20,9 @@ END_OF_DOCUMENT = 2
 def token_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every context limit keeps of the documents, counted in exact tokens."""
     encoded = encode.encode_texts(scan_table(spark, data_dir, "documents"), byte_bpe.default_tokenizer_path())
-    return token_counts.context_limits(token_counts.length_histogram(encoded))
+    ensure_checkpoint_dir(spark)
+    # The small histogram is used twice; storing it keeps the texts from being encoded twice.
+    return token_counts.context_limits(token_counts.length_histogram(encoded).checkpoint())
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,20 +31,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(packing.cut_pieces(encoded, END_OF_DOCUMENT))
 
 
-def _digest_round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:2], *(pa.array([hashlib.sha256(x.as_py() if name == "ids" else x.as_py().encode()).hexdigest()
-                                             for x in batch.column(batch.schema.get_field_index(name))]) for name in ("ids", "decoded"))],
-            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document with digests of its ids and of the text decoded from them."""
-    path = byte_bpe.default_tokenizer_path()
-    encoded = encode.encode_texts(scan_table(spark, data_dir, "documents"), path)
-    return encode.decode_ids(encoded, path).mapInArrow(
-        _digest_round_trip, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encode.round_trip_digests(scan_table(spark, data_dir, "documents"), byte_bpe.default_tokenizer_path())
 
 
 def _digest_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -245,6 +245,7 @@ def test_quality_scores_on_held_out_labels(spark):
     assert all((scores[i] >= 0.5) == bool(q) for i, _, q in rows[300:])
     with pytest.raises(ValueError, match="labelled"):
         quality_classifier.quality_scores(table, labels, F.lit(False))
+    assert quality_classifier.quality_scores(table.limit(0), labels, F.lit(True)).count() == 0
 
 
 def test_isotonic_levels_pool_violations():

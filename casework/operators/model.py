@@ -238,7 +238,7 @@ class SeverityModel:
                 .withColumn("prediction", (F.col("score") > 0.5).cast("int")))
 
 
-_TERM_SCHEMA = "k long, l long, v double"
+_TERM_SCHEMA = "fit int, k long, l long, v double"
 
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -247,59 +247,63 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, np.bincount(at, weights=values, minlength=len(found))
 
 
-def _partial_terms(theta: np.ndarray, slots: int):
-    """Per-partition partial sums of the loss, gradient and Hessian cells, as (k, l, v) rows.
+def _partial_terms(thetas: dict[int, np.ndarray], slots: int):
+    """Per-partition partial sums of the loss, gradient and Hessian cells of each fit, as (fit, k, l, v) rows.
 
     Rows arrive as fixed slots of (position, value); position -1 marks an
     empty slot. Every batch is added to running sums, so a task holds the
     distinct cells and one batch, however many rows it reads. Only non-zero
     cells with k <= l leave it (k = -1 is the loss, l = -1 a gradient entry).
     """
-    dim = theta.shape[0]
     left, right = np.triu_indices(slots)
 
+    def add(theta, pos, val, y, w, loss, keys, sums):
+        dim = theta.shape[0]
+        m = (theta[pos] * val).sum(axis=1)
+        p = 1.0 / (1.0 + np.exp(-m))
+        loss += float(np.sum(w * (np.log1p(np.exp(-np.abs(m))) + np.maximum(m, 0.0) - y * m)))
+        resid = (w * (p - y))[:, None] * val
+        curve = (w * p * (1.0 - p))[:, None] * val[:, left] * val[:, right]
+        a, b = pos[:, left], pos[:, right]
+        cell = np.minimum(a, b) * dim + np.maximum(a, b)
+        return loss, *_summed(np.concatenate([keys, dim * dim + pos.ravel(), cell.ravel()]),
+                              np.concatenate([sums, resid.ravel(), curve.ravel()]))
+
     def run(batches):
-        loss, keys, sums = 0.0, np.empty(0, np.int64), np.empty(0)
+        terms = {fit: (0.0, np.empty(0, np.int64), np.empty(0)) for fit in thetas}
         for pdf in batches:
             pos = pdf[[f"p{i}" for i in range(slots)]].to_numpy(dtype=np.int64)
             val = pdf[[f"v{i}" for i in range(slots)]].to_numpy(dtype=np.float64)
-            y = pdf["label"].to_numpy(dtype=np.float64)
-            w = pdf["weight"].to_numpy(dtype=np.float64)
             used = pos >= 0
-            pos = np.where(used, pos, 0)
-            val = np.where(used, val, 0.0)
-            m = (theta[pos] * val).sum(axis=1)
-            p = 1.0 / (1.0 + np.exp(-m))
-            loss += float(np.sum(w * (np.log1p(np.exp(-np.abs(m))) + np.maximum(m, 0.0) - y * m)))
-            resid = (w * (p - y))[:, None] * val
-            curve = (w * p * (1.0 - p))[:, None] * val[:, left] * val[:, right]
-            a, b = pos[:, left], pos[:, right]
-            cell = np.minimum(a, b) * dim + np.maximum(a, b)
-            keys, sums = _summed(np.concatenate([keys, dim * dim + pos.ravel(), cell.ravel()]),
-                                 np.concatenate([sums, resid.ravel(), curve.ravel()]))
-        keep = sums != 0.0
-        keys, sums = keys[keep], sums[keep]
-        grad = keys >= dim * dim
-        k = np.where(grad, keys - dim * dim, keys // dim)
-        l = np.where(grad, -1, keys % dim)
-        yield pd.DataFrame({"k": np.append(k, -1), "l": np.append(l, -1), "v": np.append(sums, loss)})
+            pos, val = np.where(used, pos, 0), np.where(used, val, 0.0)
+            y, w = (pdf[c].to_numpy(dtype=np.float64) for c in ("label", "weight"))
+            for fit, theta in thetas.items():
+                terms[fit] = add(theta, pos, val, y, w, *terms[fit])
+        for fit, (loss, keys, sums) in terms.items():
+            dim = thetas[fit].shape[0]
+            keys, sums = keys[sums != 0.0], sums[sums != 0.0]
+            grad = keys >= dim * dim
+            k = np.where(grad, keys - dim * dim, keys // dim)
+            l = np.where(grad, -1, keys % dim)
+            yield pd.DataFrame({"fit": fit, "k": np.append(k, -1), "l": np.append(l, -1), "v": np.append(sums, loss)})
 
     return run
 
 
-def _newton_terms(rows: DataFrame, theta: np.ndarray, slots: int):
-    """Weighted loss, gradient and Hessian of the data term at ``theta``, from one aggregation.
+def _newton_terms(rows: DataFrame, thetas: dict[int, np.ndarray], slots: int):
+    """Per fit, the weighted loss, gradient and Hessian of the data term at its theta, all from one aggregation.
 
     The Hessian has a cell for each pair of inputs that occur together, and only
     its upper triangle is returned.
     """
-    sums = (rows.mapInPandas(_partial_terms(theta, slots), _TERM_SCHEMA)
-            .groupBy("k", "l").agg(F.sum("v").alias("v")).toPandas())
-    k, l, v = sums["k"].to_numpy(), sums["l"].to_numpy(), sums["v"].to_numpy()
-    total = float(v[k == -1].sum())
-    is_grad = (k >= 0) & (l == -1)
-    is_hess = (k >= 0) & (l >= 0)
-    return total, (k[is_grad], v[is_grad]), (k[is_hess], l[is_hess], v[is_hess])
+    table = (rows.mapInPandas(_partial_terms(thetas, slots), _TERM_SCHEMA)
+             .groupBy("fit", "k", "l").agg(F.sum("v").alias("v")).toPandas())
+    for fit, sums in table.groupby("fit"):
+        k, l, v = sums["k"].to_numpy(), sums["l"].to_numpy(), sums["v"].to_numpy()
+        total = float(v[k == -1].sum())
+        is_grad = (k >= 0) & (l == -1)
+        is_hess = (k >= 0) & (l >= 0)
+        yield fit, total, (k[is_grad], v[is_grad]), (k[is_hess], l[is_hess], v[is_hess])
 
 
 def solve_penalised(hess: tuple[np.ndarray, np.ndarray, np.ndarray], g: np.ndarray) -> np.ndarray:
@@ -331,9 +335,39 @@ def fit_inputs(train: DataFrame) -> SeverityModel:
 
 
 def fit_severity_model(train: DataFrame, max_iter: int = 50, tol: float = 1e-6) -> SeverityModel:
+    """The severity model of the training rows, its loss weighted against the penalty as it is."""
+    return fit_severity_models(train, [1.0], max_iter, tol)[0]
+
+
+class _NewtonFit:
+    """The state of one fit: where it stands, its best point so far and its last step."""
+
+    def __init__(self, strength: float, dim: int):
+        self.strength, self.theta = strength, np.zeros(dim)
+        self.best, self.step, self.done = None, None, False
+
+    def advance(self, loss: float, grad, hess, tol: float) -> None:
+        """Take a full step, or halve the last one if it did not lower the objective."""
+        objective = 0.5 * float(self.theta @ self.theta) + self.strength * loss
+        if self.best is not None and objective > self.best[0] + 1e-12 * max(1.0, abs(self.best[0])):
+            self.step = self.step / 2.0
+            self.theta = self.best[1] - self.step
+            if np.abs(self.step).max() < tol:
+                self.theta, self.done = self.best[1], True
+            return
+        self.best = (objective, self.theta.copy())
+        k, l, v = hess
+        gradient = self.theta + self.strength * np.bincount(grad[0], grad[1], len(self.theta))
+        self.step = solve_penalised((k, l, self.strength * v), gradient)
+        self.theta = self.theta - self.step
+        self.done = np.abs(self.step).max() < tol
+
+
+def fit_severity_models(train: DataFrame, strengths: list[float], max_iter: int = 50, tol: float = 1e-6) -> list[SeverityModel]:
     """Fit preprocessing on training rows, then minimise the penalised weighted loss by Newton's method.
 
-    Each Newton step needs the gradient and Hessian of the data term, which
+    One model for each of ``strengths``, by which its loss is multiplied; all of
+    them advance with the same pass over the rows. Each Newton step needs the gradient and Hessian of the data term, which
     one distributed aggregation returns (see :func:`_newton_terms`); the
     driver solves the (width + 1)-dimensional sparse system. The objective is
     strongly convex (the penalty adds the identity), so a step that does not
@@ -353,29 +387,18 @@ def fit_severity_model(train: DataFrame, max_iter: int = 50, tol: float = 1e-6)
     prepared.count()
     rows.unpersist()
     try:
-        theta = np.zeros(dim)
-        best = None
-        step = None
+        fits = [_NewtonFit(strength, dim) for strength in strengths]
         for _ in range(max_iter):
-            data_loss, grad, hess = _newton_terms(prepared, theta, slots)
-            objective = 0.5 * float(theta @ theta) + data_loss
-            if best is not None and objective > best[0] + 1e-12 * max(1.0, abs(best[0])):
-                step = step / 2.0
-                theta = best[1] - step
-                if np.abs(step).max() < tol:
-                    theta = best[1]
-                    break
-                continue
-            best = (objective, theta.copy())
-            step = solve_penalised(hess, theta + np.bincount(grad[0], grad[1], dim))
-            theta = theta - step
-            if np.abs(step).max() < tol:
+            thetas = {n: fit.theta for n, fit in enumerate(fits) if not fit.done}
+            if not thetas:
                 break
-        else:
+            for n, *terms in _newton_terms(prepared, thetas, slots):
+                fits[n].advance(*terms, tol)
+        if not all(fit.done for fit in fits):
             raise RuntimeError(f"the severity model has not converged after {max_iter} passes")
     finally:
         prepared.unpersist()
-    return SeverityModel(preprocessing, theta.tolist())
+    return [SeverityModel(preprocessing, fit.theta.tolist()) for fit in fits]
 
 
 def vocabulary(preprocessing: PipelineModel) -> list[tuple[str, list[str]]]:

@@ -350,3 +350,54 @@ def harmonized_baseline_model_metrics(spark: SparkSession, data_dir: str) -> Dat
     fitted = model.fit_severity_model(model.training_rows(features))
     out = baseline_metrics_of(features, fitted)
     return spark.createDataFrame(out.collect(), out.schema)
+
+
+#: Weights of the loss against the penalty that are tried.
+STRENGTHS = [0.01, 0.1, 1.0, 10.0]
+
+
+def candidate_scores(rows: DataFrame, candidates: dict[float, model.SeverityModel]) -> DataFrame:
+    """Validation and test rows scored by every candidate: (c, split, label, score).
+
+    The candidates share their preprocessing, so each row is prepared once.
+    """
+    first = next(iter(candidates.values()))
+    scores = F.array(*[F.struct(F.lit(c).alias("c"), (1 / (1 + F.exp(-first.margin(fitted.coefficients)))).alias("score"))
+                       for c, fitted in candidates.items()])
+    evals = rows.where(F.col("event_year") >= model.VALIDATION_YEAR).withColumn("split", model.split_of())
+    return first.entries(evals).select("split", F.col(LABEL).alias("label"), F.inline(scores))
+
+
+def tuned_severity_model(features: DataFrame, path: str, strengths: list[float] | None = None) -> DataFrame:
+    """Fit a severity model per strength, choose strength and threshold on the validation year, and save the choice.
+
+    The test years are only measured. The chosen model is saved under ``path``
+    with its preprocessing, and its threshold beside it.
+    """
+    strengths = strengths or STRENGTHS
+    candidates = dict(zip(strengths, model.fit_severity_models(model.training_rows(features), strengths)))
+
+    def build(scored: DataFrame) -> DataFrame:
+        ranks = metrics.ranking_metrics(scored, ["c", "split"]).groupBy("c").agg(
+            *(F.max(F.when(F.col("split") == s, F.col("average_precision"))).alias(f"{s}_pr_auc") for s in ("validation", "test")))
+        best = metrics.best_thresholds(scored.where("split = 'validation'"), ["c"]).withColumnRenamed("f1", "validation_f1")
+        ruled = scored.where("split = 'test'").join(F.broadcast(best), "c")  # one row per candidate
+        cells = metrics.confusion_cells(ruled.withColumn("prediction", (F.col("score") >= F.col("threshold")).cast("int")), ["c"])
+        test = metrics.ratio_metrics(cells).select("c", F.col("f1").alias("test_f1"))
+        return ranks.join(best, "c").join(test, "c", "left").select(
+            "c", "validation_pr_auc", "threshold", "validation_f1", "test_pr_auc", "test_f1")
+
+    table = _small_result(candidate_scores(features, candidates), build)
+    rows = sorted(table.collect())
+    if not rows:
+        raise ValueError("the validation year holds no high-severity case to choose by")
+    chosen = max(rows, key=lambda r: r["validation_pr_auc"])
+    model.save_model(candidates[chosen["c"]], path)
+    spark = features.sparkSession
+    write_table(spark.createDataFrame([(chosen["c"], chosen["threshold"])], "c double, threshold double"), join_path(path, "threshold"))
+    return spark.createDataFrame([(*r, r["c"] == chosen["c"]) for r in rows], f"{table.schema.simpleString()[7:-1]}, chosen boolean")
+
+
+def tune_severity_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each candidate strength with its threshold and quality on the validation and test years; the chosen one is saved."""
+    return tuned_severity_model(features_from_dir(spark, data_dir), model_path or join_path(new_run_folder(spark, "tuned-severity"), "model"))

@@ -1,7 +1,7 @@
 """Data contracts between layers.
 
 A check returns its violations and passes when there are none. Summaries
-count violations with one conditional aggregation per layer (a single scan),
+count violations of all layers with one conditional aggregation (a single scan),
 and the uniqueness check is a grouped count whose partial aggregation keeps a
 hot key on the map side.
 """
@@ -42,6 +42,20 @@ def not_null_violations(df: DataFrame, layer: str, columns: list[str]) -> DataFr
                     "event_date"))
 
 
+def not_null_violations_of_layers(rows: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
+    """One row per row, layer and NULL column: (layer, column_name, incident_id, event_date).
+
+    ``rows`` hold a struct for each layer, ``columns`` the layer's checked ones. A
+    single pass: each row lists its violations, which are exploded, so the data is
+    scanned once however many layers and columns are checked.
+    """
+    broken = [(F.col(f"{layer}.{c}").isNull(), F.struct(F.lit(layer).alias("layer"), F.lit(c).alias("column_name"),
+                                                       f"{layer}.incident_id", f"{layer}.event_date"))
+              for layer, names in columns.items() for c in names]
+    found = F.explode(F.array(*[F.when(isnull, row) for isnull, row in broken])).alias("found")
+    return rows.where(reduce(lambda a, b: a | b, [isnull for isnull, _ in broken])).select(found).where("found IS NOT NULL").select("found.*")
+
+
 def accepted_value_violations(df: DataFrame, layer: str, column: str, values: list) -> DataFrame:
     """Distinct non-NULL values of ``column`` outside ``values`` with their row counts."""
     return (df.where(F.col(column).isNotNull() & ~F.col(column).isin(values))
@@ -68,29 +82,30 @@ def reused_ids(staged: DataFrame, key: str = "incident_id") -> DataFrame:
     return staged.join(counts, key, "inner").select(*staged.columns, "id_rows")
 
 
-def check_summary(df: DataFrame, layer: str, checks: dict) -> DataFrame:
-    """Failures of every declared check on one layer, from one aggregation (plus one per unique check)."""
-    aggs, rows = [], []
-    for c in checks.get("not_null", []):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"nn_{c}"))
-        rows.append(("not_null", c, f"nn_{c}"))
-    for c, values in checks.get("accepted_values", {}).items():
-        aggs.append(F.count_distinct(F.when(F.col(c).isNotNull() & ~F.col(c).isin(values), F.col(c)))
-                    .alias(f"av_{c}"))
-        rows.append(("accepted_values", c, f"av_{c}"))
+def check_summary(rows: DataFrame, layer_checks: dict[str, dict]) -> DataFrame:
+    """Failures of every declared check: one aggregation for all layers, plus one per unique check.
+
+    ``rows`` hold a struct for each layer, whose own columns are checked.
+    """
+    aggs, found = [], []
+    for layer, checks in layer_checks.items():
+        for c in checks.get("not_null", []):
+            found.append((layer, "not_null", c))
+            aggs.append(F.count_if(F.col(f"{layer}.{c}").isNull()))
+        for c, values in checks.get("accepted_values", {}).items():
+            value = F.col(f"{layer}.{c}")
+            found.append((layer, "accepted_values", c))
+            aggs.append(F.count_distinct(F.when(value.isNotNull() & ~value.isin(values), value)))
     parts = []
     if aggs:
-        wide = df.agg(*aggs)
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(check).alias("check"), F.lit(col).alias("column_name"),
-                     F.col(alias).cast("long").alias("failures"))
-            for check, col, alias in rows]))
-        parts.append(wide.select(stacked.alias("s")).select(F.lit(layer).alias("layer"), "s.*"))
-    for keys in checks.get("unique", []):
-        groups = duplicate_key_violations(df, keys).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(groups.select(F.lit(layer).alias("layer"), F.lit("unique_combination").alias("check"),
-                                   F.lit(", ".join(keys)).alias("column_name"),
-                                   F.col("failures").cast("long").alias("failures")))
+        stacked = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(SUMMARY_COLUMNS, row)], F.col(f"n{i}").cast("long").alias("failures"))
+                            for i, row in enumerate(found)])
+        parts.append(rows.agg(*[agg.alias(f"n{i}") for i, agg in enumerate(aggs)]).select(F.inline(stacked)))
+    for layer, checks in layer_checks.items():
+        for keys in checks.get("unique", []):
+            groups = duplicate_key_violations(rows.select(*[F.col(f"{layer}.{k}") for k in keys]), keys).agg(F.count("*").alias("failures"))
+            parts.append(groups.select(F.lit(layer).alias("layer"), F.lit("unique_combination").alias("check"),
+                                       F.lit(", ".join(keys)).alias("column_name"), "failures"))
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("passed", F.col("failures") == 0).select(*SUMMARY_COLUMNS)
 

@@ -23,6 +23,7 @@ from casework.operators import deliveries, layers, quality, reports
 from casework.operators import profile as profiles
 from casework.plans import model as model_plans
 from casework.plans.layers import CASES_CTE_SQL
+from casework.plans.quality import quality_suite_of
 from casework.schemas import CASE_COLUMNS, FEATURE_COLUMNS, RAW_NAMES
 from casework.session import ensure_checkpoint_dir, join_path, new_run_folder, output_root, session_conf
 from casework.sources.landed import files_without_rows, infer_columns, landed_report_rows, landed_text_rows, typed_table
@@ -210,7 +211,7 @@ def validated_build_job(raw: DataFrame, features_path: str, report_dir: str) ->
             results.append((layer, "skipped", None))
             continue
         frame = build[layer](prev)
-        summary = quality.check_summary(frame, layer, quality.LAYER_CHECKS[layer]).collect()
+        summary = quality_suite_of({layer: frame}).collect()
         rows = frame.count()
         passed = all(r["passed"] for r in summary)
         results.append((layer, "pass" if passed else "fail", rows))

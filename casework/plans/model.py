@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casework.operators import deliveries, harmonize, layers, metrics, model
+from casework.operators import deliveries, harmonize, intervals, layers, metrics, model
 from casework.plans.layers import FEATURES_CTE_SQL, features_from_dir
 from casework.schemas import CATEGORICAL_PREDICTORS, LABEL
 from casework.session import join_path, new_run_folder, output_root
@@ -401,3 +401,9 @@ def tuned_severity_model(features: DataFrame, path: str, strengths: list[float]
 def tune_severity_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each candidate strength with its threshold and quality on the validation and test years; the chosen one is saved."""
     return tuned_severity_model(features_from_dir(spark, data_dir), model_path or join_path(new_run_folder(spark, "tuned-severity"), "model"))
+
+
+def model_metric_intervals(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """A 95 % confidence interval for every metric of both baselines on the validation and test years."""
+    features, fitted = features_from_dir(spark, data_dir), _saved_model(spark, data_dir, model_path)
+    return intervals.metric_intervals(evaluation_rows(features, fitted), baseline_metrics_of(features, fitted))

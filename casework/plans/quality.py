@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casework.operators import layers, quality
 from casework.plans.layers import FEATURES_CTE_SQL, STAGED_CTE_SQL
@@ -81,16 +82,28 @@ def build_layer_frames(raw: DataFrame) -> dict[str, DataFrame]:
     return {"staging": staged, "injury_cases": cases, "ml_features": layers.ml_features(cases)}
 
 
+def layers_side_by_side(raw: DataFrame) -> DataFrame:
+    """The checked columns of the three layers of each raw row, one struct a layer, so that one scan serves all checks."""
+    staged = layers.staging(raw).withColumn("staging", _checked("staging"))
+    cases = layers.injury_cases(staged, carry=["staging"]).withColumn("injury_cases", _checked("injury_cases"))
+    features = layers.ml_features(cases, carry=["staging", "injury_cases"])
+    return features.select("staging", "injury_cases", _checked("ml_features").alias("ml_features"))
+
+
+def _checked(layer: str) -> Column:
+    checks = quality.LAYER_CHECKS[layer]
+    return F.struct(*dict.fromkeys([*quality.KEY_PAIR, *checks["not_null"], *checks["accepted_values"]]))
+
+
 def quality_suite_of(frames: dict[str, DataFrame]) -> DataFrame:
-    """Summary of all declared checks over the given layer frames."""
-    parts = [quality.check_summary(frames[layer], layer, checks)
-             for layer, checks in quality.LAYER_CHECKS.items() if layer in frames]
-    return reduce(DataFrame.unionByName, parts)
+    """Summary of all declared checks over the given layer frames, each read for itself."""
+    return reduce(DataFrame.unionByName, [quality.check_summary(frames[layer].select(_checked(layer).alias(layer)), {layer: checks})
+                                          for layer, checks in quality.LAYER_CHECKS.items() if layer in frames])
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven declared checks, each over its own layer, one summary row each."""
-    return quality_suite_of(build_layer_frames(read_raw_reports(spark, data_dir)))
+    return quality.check_summary(layers_side_by_side(read_raw_reports(spark, data_dir)), quality.LAYER_CHECKS)
 
 
 def not_null_violations_of(frames: dict[str, DataFrame]) -> DataFrame:
@@ -100,8 +113,9 @@ def not_null_violations_of(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every layer row that breaks a declared not-null check, each layer read for itself."""
-    return not_null_violations_of(build_layer_frames(read_raw_reports(spark, data_dir)))
+    """Every layer row that breaks a declared not-null check of its layer."""
+    return quality.not_null_violations_of_layers(layers_side_by_side(read_raw_reports(spark, data_dir)),
+                                                 {layer: checks["not_null"] for layer, checks in quality.LAYER_CHECKS.items()})
 
 
 def accepted_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casework.functions.columns import severity_label
-from casework.operators import combinations, layers, recoding, shrinkage, survival
+from casework.operators import combinations, hot_spots, layers, recoding, shrinkage, survival
 from casework.plans.layers import CASES_CTE_SQL, STAGED_CTE_SQL, cases_from_dir
 from casework.schemas import LABEL
 from casework.sources.tables import read_raw_reports
@@ -65,3 +65,8 @@ def shrunken_severity_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_recoding_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months from which on each classification title was used more or less for its code."""
     return recoding.title_breaks(layers.staging(read_raw_reports(spark, data_dir)))
+
+
+def incident_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas of any shape where reported incidents lie close together, with their case and high-severity counts."""
+    return hot_spots.hot_spots(cases_from_dir(spark, data_dir))

@@ -279,8 +279,10 @@ def _repeated_anchors(docs: DataFrame, batches: int) -> DataFrame:
 
     def store(rows: DataFrame, name: str) -> DataFrame:
         (rows.write.bucketBy(buckets, "key").sortBy("key").option("path", join_path(folder, name)).saveAsTable(f"{run}_{name}"))
-        return spark.table(f"{run}_{name}")
+        names.append(f"{run}_{name}")
+        return spark.table(names[-1])
 
+    names: list[str] = []
     levels: list[tuple[int, DataFrame]] = []
     found = []
     for number in range(batches):
@@ -300,6 +302,8 @@ def _repeated_anchors(docs: DataFrame, batches: int) -> DataFrame:
         matched.unionAll(array.where(F.col("state") == _SURE).select("doc", "at")).write.parquet(path)
         found.append(path)
         levels.append((1, suffixes))
+    for name in names:  # the catalogue forgets the arrays; their files stay with the run
+        spark.sql(f"DROP TABLE {name}")
     return spark.read.parquet(*found)
 
 

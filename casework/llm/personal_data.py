@@ -5,15 +5,21 @@ formats are always found. Beyond these, broad generators propose overlapping
 spans: anything around an at sign, long digit groups, IPv6 addresses, and long
 mixed strings such as access tokens. Those that a word in front names, as in
 "call (555) 010-9999", are personal data, and so are IPv6 addresses.
-Gradient-boosted trees find others like them by format and context. They learn
-from all proposals of the table outside the fixed formats, the only ones they
-can add, and each kind's threshold is set on the same. The trees become one SQL
-expression, so texts are scored where they are read.
+Gradient-boosted trees find those without such a word, for example an access key
+in the middle of a sentence. They learn what named spans look like from all
+proposals of the table outside the fixed formats, and never see the naming words
+themselves. Each kind's threshold is set on the same proposals. The trees become
+one SQL expression, so texts are scored where they are read.
+
+The work grows in proportion to a text and its spans: places come from running
+totals, and overlaps are looked up by binary search.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -52,10 +58,13 @@ NAMES = {
 }
 
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
-FEATURES = ["chars", "digits", "letters", "distinct", "dots", "has_at", "has_plus", "luhn", "assigned"]
+FEATURES = ["chars", "digits", "letters", "distinct", "dots", "has_at", "has_plus", "luhn", "after_number", "is_secret", "joints", "dashes"]
 TREES, DEPTH = 10, 3
-#: Share of named proposals above a kind's threshold.
-PRECISION = 0.95
+#: Least share of named spans among the proposals of one score. Spans without a name are not known to be
+#: harmless, so spans of a look that is named as often as not are taken for personal data.
+NAMED_SHARE = 0.5
+#: Running results are taken over blocks of this many values, and texts are cut from pieces of so many characters.
+BLOCK, PIECE_CHARS = 64, 4_096
 
 
 def digits(value: Column) -> Column:
@@ -76,28 +85,42 @@ def _empty() -> Column:
     return F.array().cast(SPAN)
 
 
+def running(values: Column, combine) -> Column:
+    """For each of an array's whole numbers the combination (a sum or maximum from 0 on) of those before it."""
+    over = lambda part: F.aggregate(part, F.lit(0), combine)
+
+    def from_blocks(blocks: Column) -> Column:
+        earlier = F.transform(blocks, lambda _, b: over(F.slice(blocks, 1, b)))
+        return let(earlier, lambda e: F.transform(values, lambda _, i: combine(
+            F.get(e, F.floor(i / BLOCK).cast("int")), over(F.slice(values, i - i % BLOCK + 1, i % BLOCK)))))
+
+    numbers = F.sequence(F.lit(0), F.floor(F.size(values) / BLOCK).cast("int"))
+    return let(F.transform(numbers, lambda b: over(F.slice(values, b * BLOCK + 1, BLOCK))), from_blocks)
+
+
 def find(text: Column, pattern: str, kind, needed: str | None = None, valid=None) -> Column:
     """The matches of a pattern that are valid, with their places in characters and the text in front of them.
 
     ``needed`` is a pattern or character without which a text is not searched.
     """
-    def places(m: Column) -> Column:
+    def places(m: Column, before: Column) -> Column:
         def span(i: Column) -> Column:
-            length = lambda total, x: total + F.length(x)
-            start = (F.aggregate(F.slice(m["gaps"], 1, i + 1), F.lit(0), length)
-                     + F.aggregate(F.slice(m["found"], 1, i), F.lit(0), length))
-            value = F.get(m["found"], i)
+            value, gap = F.get(m["found"], i), F.get(m["gaps"], i)
+            start = F.get(before, i) + F.length(gap)
             return F.struct((kind(value) if callable(kind) else F.lit(kind)).alias("kind"), start.alias("start"),
-                            (start + F.length(value)).alias("end"), value.alias("value"),
-                            F.right(F.get(m["gaps"], i), F.lit(20)).alias("before"))
+                            (start + F.length(value)).alias("end"), value.alias("value"), F.right(gap, F.lit(20)).alias("before"))
 
         numbers = F.transform(m["found"], lambda _, i: i)
         chosen = F.filter(numbers, lambda i: valid(F.get(m["found"], i))) if valid else numbers
         return F.transform(chosen, span)
 
+    def located(m: Column) -> Column:
+        sizes = F.transform(m["found"], lambda value, i: F.length(F.get(m["gaps"], i)) + F.length(value))
+        return let(let(sizes, lambda x: running(x, lambda a, b: a + b)), lambda before: places(m, before))
+
     matches = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
                        F.split(text, pattern, -1).alias("gaps"))
-    spans = let(matches, places).cast(SPAN)
+    spans = let(matches, located).cast(SPAN)
     return F.when(text.rlike(needed), spans).otherwise(_empty()) if needed else spans
 
 
@@ -142,18 +165,47 @@ def named(span: Column) -> Column:
             | (says("phone") & ~span["value"].rlike(DATE)))
 
 
-def overlaps(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+def by_kind(spans: Column) -> Column:
+    """The spans of each kind as a field of its own. Those of one kind come from one pattern, so they are in order and apart."""
+    return F.struct(*(F.filter(spans, lambda s: s["kind"] == kind).alias(kind) for kind in ADDED_KINDS))
+
+
+def meeting(spans: Column, s: Column) -> Column:
+    """Those of some spans, in order and apart, that overlap a given one."""
+    def leading(holds) -> Column:
+        """How many spans at the front pass a test that only they pass."""
+        steps = F.array(*(F.lit(1 << n) for n in range(28, -1, -1)))
+        return F.aggregate(steps, F.lit(0), lambda n, step: F.when(holds(F.get(spans, n + step - 1)), n + step).otherwise(n))
+
+    def between(first: Column) -> Column:
+        return F.slice(spans, first + 1, F.greatest(leading(lambda o: o["start"] < s["end"]) - first, F.lit(0)))
+
+    return F.when(F.size(spans) > 0, let(leading(lambda o: o["end"] <= s["start"]), between)).otherwise(spans)
+
+
+def free_proposals(text: Column, fixed: Column) -> Column:
+    """The proposals of a text that overlap none of its spans of fixed formats."""
+    def free(groups: Column) -> Column:
+        return F.filter(proposals(text), lambda s: ~reduce(or_, (F.size(meeting(groups[kind], s)) > 0 for kind in KINDS)))
+
+    return let(by_kind(fixed), free)
 
 
 def features(span: Column) -> dict[str, Column]:
-    """Format and context of a span as numbers."""
-    value = span["value"]
+    """Format and context of a span as numbers.
+
+    Secrets are told by their make-up alone, as every service has keys of its
+    own length and letters: whether letters and digits touch, and the dashes.
+    """
+    value, secret = span["value"], span["kind"] == "secret"
     size = F.length(value)
-    return dict(zip(FEATURES, [c.cast("double") for c in (
-        size, F.length(digits(value)), F.length(F.regexp_replace(value, "[^A-Za-z]", "")),
-        F.size(F.array_distinct(F.split(value, ""))) / size, size - F.length(F.translate(value, ".", "")),
-        value.contains("@"), value.contains("+"), luhn(value), span["before"].rlike(r"[=:]\W*$"))]))
+    count = lambda characters: size - F.length(F.translate(value, characters, ""))
+    look = (size, F.length(digits(value)), F.length(F.regexp_replace(value, "[^A-Za-z]", "")),
+            F.size(F.array_distinct(F.split(value, ""))) / size, count("."), value.contains("@"), value.contains("+"), luhn(value),
+            span["before"].rlike(r"[0-9]\W*$"))
+    made_up = (value.rlike("[A-Za-z][0-9]|[0-9][A-Za-z]"), count("-_"))
+    return dict(zip(FEATURES, [*(F.when(secret, 0.0).otherwise(c.cast("double")) for c in look), secret.cast("double"),
+                               *(F.when(secret, c.cast("double")).otherwise(0.0) for c in made_up)]))
 
 
 def tree_expression(model: GBTClassificationModel, values: dict[str, Column]) -> Column:
@@ -187,9 +239,8 @@ def train(docs: DataFrame, text_col: str = "text"):
     """
     text = F.col("text")
     found = (docs.select(F.col(text_col).alias("text")).where(text.rlike("[0-9@]"))
-             .select(fixed_formats(text).alias("fixed"), F.explode(proposals(text)).alias("span")))
-    free = found.where(~F.exists("fixed", lambda f: overlaps(f, F.col("span"))))
-    described = free.select(F.col("span")["kind"].alias("kind"), named(F.col("span")).cast("double").alias("label"),
+             .select(F.explode(let(fixed_formats(text), lambda fixed: free_proposals(text, fixed))).alias("span")))
+    described = found.select(F.col("span")["kind"].alias("kind"), named(F.col("span")).cast("double").alias("label"),
                             *(c.alias(n) for n, c in features(F.col("span")).items()))
     alike = described.groupBy(described.columns).agg(F.count("*").cast("double").alias("n")).cache()
     try:
@@ -204,11 +255,10 @@ def train(docs: DataFrame, text_col: str = "text"):
         alike.unpersist()
     thresholds = {}
     for kind in ADDED_KINDS:  # a few scores per kind, as the trees have few leaves
-        right = n = 0
         for level in sorted((x for x in levels if x["kind"] == kind), key=lambda x: -x["score"]):
-            right, n = right + level["right"], n + level["n"]
-            if right >= PRECISION * n:
-                thresholds[kind] = level["score"] - 1e-6
+            if level["right"] < NAMED_SHARE * level["n"]:
+                break
+            thresholds[kind] = level["score"] - 1e-6
     return model, thresholds
 
 
@@ -224,14 +274,15 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", fixed_col: str =
     score = lambda s: tree_expression(model, features(s)) if model else F.lit(0.0)
 
     def added(fixed: Column) -> Column:
-        free = F.filter(proposals(F.col(text_col)), lambda s: ~F.exists(fixed, lambda f: overlaps(f, s)))
-        scored = F.transform(free, lambda s: F.struct(named(s).alias("named"), score(s).alias("score"), s.alias("span")))
+        scored = F.transform(free_proposals(F.col(text_col), fixed), lambda s: F.struct(
+            named(s).alias("named"), score(s).alias("score"), *(s[x].alias(x) for x in ("kind", "start", "end")), s.alias("span")))
         limit = lambda kind: F.coalesce(*(F.when(kind == k, F.lit(t)) for k, t in thresholds.items()), F.lit(float("inf")))
-        good = F.filter(scored, lambda s: s["named"] | (s["score"] >= limit(s["span"]["kind"])))
+        good = F.filter(scored, lambda s: s["named"] | (s["score"] >= limit(s["kind"])))
         # At equal scores the longer span wins, then the earlier one.
-        rank = lambda s: F.struct(~s["named"], -s["score"], s["span"]["start"] - s["span"]["end"], s["span"]["start"], s["span"]["kind"])
-        better = lambda s, o: overlaps(o["span"], s["span"]) & (rank(o) < rank(s))
-        return let(good, lambda all_: F.transform(F.filter(all_, lambda s: ~F.exists(all_, lambda o: better(s, o))), lambda s: s["span"]))
+        rank = lambda s: F.struct(~s["named"], -s["score"], s["start"] - s["end"], s["start"], s["kind"])
+        beaten = lambda groups, s: reduce(or_, (F.exists(meeting(groups[kind], s), lambda o: rank(o) < rank(s)) for kind in ADDED_KINDS))
+        return let(good, lambda all_: let(by_kind(all_), lambda groups: F.transform(
+            F.filter(all_, lambda s: ~beaten(groups, s)), lambda s: s["span"])))
 
     more = F.when(F.col(text_col).rlike("[0-9@]"), let(F.col(fixed_col), added)).otherwise(_empty())
     order = F.array(*map(F.lit, ADDED_KINDS))
@@ -242,14 +293,25 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", fixed_col: str =
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents with a tag such as <EMAIL> in place of each span of personal data; all rows and columns stay."""
-    def cleaned(spans: Column) -> Column:
-        text = F.col(text_col)
-        end_before = lambda i: F.aggregate(F.slice(spans, 1, i), F.lit(0), lambda a, s: F.greatest(a, s["end"]))
-        parts = F.transform(spans, lambda s, i: F.when(s["start"] >= end_before(i), F.concat(
-            F.substring(text, end_before(i) + 1, s["start"] - end_before(i)), F.lit("<"), F.upper(s["kind"]), F.lit(">"))).otherwise(""))
-        last = end_before(F.size(spans))
-        return F.concat(F.array_join(parts, ""), F.substring(text, last + 1, F.length(text) - last))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    pieces = F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / PIECE_CHARS).cast("int")),
+                         lambda n: F.substring(text, n * PIECE_CHARS + 1, F.lit(PIECE_CHARS)))
+
+    def cleaned(spans: Column, ends: Column, pieces: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            """The text between two places, cut from the pieces that hold it."""
+            first = F.floor(start / PIECE_CHARS).cast("int")
+            near = F.slice(pieces, first + 1, F.floor(end / PIECE_CHARS).cast("int") - first + 1)
+            return F.substring(F.array_join(near, ""), start - first * PIECE_CHARS + 1, end - start)
+
+        parts = F.transform(spans, lambda s, i: F.when(s["start"] >= F.get(ends, i), F.concat(
+            part(F.get(ends, i), s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))).otherwise(""))
+        return F.concat(F.array_join(parts, ""), part(F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text)))
+
+    def with_ends(spans: Column) -> Column:
+        ends = let(F.transform(spans, lambda s: s["end"]), lambda x: running(x, lambda a, b: F.greatest(a, b)))
+        return let(ends, lambda e: let(pieces, lambda p: cleaned(spans, e, p)))
 
     found = find_personal_data(docs, text_col, "__fixed", "__spans")
     by_start = F.sort_array(F.transform("__spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    return found.withColumn(text_col, F.when(F.size("__spans") > 0, let(by_start, cleaned)).otherwise(F.col(text_col))).select(docs.columns)
+    return found.withColumn(text_col, F.when(F.size("__spans") > 0, let(by_start, with_ends)).otherwise(F.col(text_col))).select(docs.columns)

@@ -208,6 +208,38 @@ def test_boosted_trees_find_unnamed_secrets(spark):
     assert all(any(s["kind"] == "secret" for s in r["spans"]) == bool(r["doc_id"] % 3) for r in found)
 
 
+def test_boosted_trees_add_keys_that_no_word_names(spark, monkeypatch):
+    # Made-up tokens behind a naming word, and made-up keys of another make in the middle of a sentence.
+    rng = random.Random(6)
+    rows = []
+    for i in range(300):
+        token = "".join(rng.choices("0123456789abcdef", k=40))
+        key = "QZXA" + "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZ", k=12)) + "7K42"
+        rows.append((i, [f"log in with token = \"{token}\" now", f"token: {token}", f"and then {key} came up", f"order 2024-{i:08d}-part of the list"][i % 4]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    secrets = lambda: {r["doc_id"] % 4 for r in personal_data.find_personal_data(docs).where("exists(spans, s -> s.kind = 'secret')").collect()}
+    assert secrets() == {0, 1, 2}
+    monkeypatch.setattr(personal_data, "train", lambda *_: (None, {}))
+    assert secrets() == {0, 1}  # without the trees only the named ones
+
+
+def test_texts_full_of_numbers(spark):
+    # Made-up numbers; every third one is an address or a named phone number.
+    one = ["10.0.{}.{} é", "call (555) 010-9{:03d}{}", "7{}-{:03d}"]
+    text = " ".join(one[i % 3].format(i % 200, i % 100) for i in range(100_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = personal_data.find_personal_data(docs).first()
+    spans = row["spans"]
+    assert [(s["start"], s["end"]) for s in spans if s["kind"] == "ip"] == [m.span() for m in re.finditer(r"10\.0\.\d+\.\d+", text)]
+    assert all(text[s["start"]:s["end"]] == s["value"] for s in spans)
+    expected, at = [], 0
+    for s in sorted(spans, key=lambda s: (s["start"], s["end"])):
+        if s["start"] >= at:  # of overlapping spans the first gives the tag
+            expected += [text[at:s["start"]], f"<{s['kind'].upper()}>"]
+        at = max(at, s["end"])
+    assert personal_data.redact(docs).first()["text"] == "".join(expected) + text[at:]
+
+
 def test_secrets_are_found_behind_many_other_spans(spark):
     # Made-up addresses and tokens; the tokens all come after 21,000 addresses.
     rng = random.Random(4)

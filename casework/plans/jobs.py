@@ -353,17 +353,18 @@ def incremental_case_refresh_job(raw: DataFrame, updates: DataFrame, state_dir:
     """Bring the stored case table up to date with deliveries not applied yet.
 
     State lives in ``state_dir``: the merged report file and the case table,
-    both partitioned by event year, and the list of applied deliveries (written
+    both partitioned by event year, and the keys of the applied lines (written
     last, so an interrupted first build is simply redone). The first run
     merges every available delivery into the raw file in one pass. Later runs
     recompute only the year partitions touched by new lines (a report's key
     fixes its event date and so its partition) and replace just those with
-    dynamic partition overwrite. A run without new deliveries changes nothing.
+    dynamic partition overwrite. Lines that arrive later for a delivery already
+    seen count as new ones. A run without new lines changes nothing.
     """
     spark = raw.sparkSession
     ensure_checkpoint_dir(spark)
     merged_path, cases_path = join_path(state_dir, "merged"), join_path(state_dir, "cases")
-    applied_path = join_path(state_dir, "applied_deliveries")
+    applied_path = join_path(state_dir, "applied_lines")
     book = ["last_delivery_id", "last_delivered_at", "last_line_number"]
 
     def cases_of(merged: DataFrame) -> DataFrame:
@@ -373,11 +374,11 @@ def incremental_case_refresh_job(raw: DataFrame, updates: DataFrame, state_dir:
         write_table(deliveries.merge_updates(raw, updates).withColumn("_year", _year_of_text()), merged_path,
                     partition_by=["_year"])
         write_table(cases_of(spark.read.parquet(merged_path).drop("_year")), cases_path, partition_by=["event_year"])
-        write_table(updates.select("delivery_id").distinct(), applied_path)
+        write_table(updates.select(*deliveries.LINE_KEY).distinct(), applied_path)
     else:
         applied = spark.read.parquet(applied_path)
         new_lines = (deliveries.distinct_lines(updates)
-                     .join(F.broadcast(applied), "delivery_id", "left_anti")
+                     .join(applied, deliveries.LINE_KEY, "left_anti")
                      .checkpoint(eager=True))
         if not new_lines.isEmpty():
             current = spark.read.parquet(merged_path)
@@ -390,7 +391,7 @@ def incremental_case_refresh_job(raw: DataFrame, updates: DataFrame, state_dir:
             with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
                 write_table(merged, merged_path, partition_by=["_year"])
                 write_table(cases_of(merged), cases_path, partition_by=["event_year"])
-            new_lines.select("delivery_id").distinct().write.mode("append").parquet(applied_path)
+            new_lines.select(*deliveries.LINE_KEY).write.mode("append").parquet(applied_path)
     stored = spark.read.parquet(cases_path)
     return stored.withColumn("event_year", F.col("event_year").cast("long")).select(*CASE_COLUMNS, *book[:1])
 

@@ -75,6 +75,15 @@ def test_incremental_refresh_over_two_runs_equals_a_full_merge(spark, sf_small,
     assert rows_of(again) == rows_of(final)
 
 
+def test_incremental_refresh_takes_late_lines_of_a_known_delivery(spark, sf_small, tmp_path):
+    raw, updates = read_raw_reports(spark, sf_small), read_report_updates(spark, sf_small)
+    early = updates.where(F.col("line_number") % 2 == 0)
+    assert early.select("delivery_id").intersect(updates.subtract(early).select("delivery_id")).count() > 0
+    jobs.incremental_case_refresh_job(raw, early, str(tmp_path / "late"))
+    late = jobs.incremental_case_refresh_job(raw, updates, str(tmp_path / "late"))
+    assert rows_of(late) == rows_of(jobs.incremental_case_refresh_job(raw, updates, str(tmp_path / "once")))
+
+
 def test_merge_applied_in_two_steps_equals_one_step(spark, sf_small):
     raw = read_raw_reports(spark, sf_small)
     lines = deliveries.distinct_lines(read_report_updates(spark, sf_small))

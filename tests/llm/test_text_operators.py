@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -305,6 +306,25 @@ def test_search_equals_scoring_every_document(docs, empty, texts, monkeypatch):
     assert ranked_search.search(empty, docs).count() == 0 and ranked_search.search(docs, empty).count() == 0
 
 
+def test_blocks_of_other_words_are_left_out(monkeypatch):
+    rng = random.Random(5)
+    # Made-up words: two languages that share none.
+    texts = [" ".join(rng.choices([f"{'ab'[i % 2]}{n}" for n in range(60)], k=40)) for i in range(200)]
+    group = ranked_search.similar_groups([ranked_search.text_terms(t)[0] for t in texts], 2)
+    assert set(group[::2]).isdisjoint(group[1::2])
+    monkeypatch.setattr(ranked_search, "GROUPS", 2)
+    rows = pa.record_batch([pa.array(range(200)), pa.array(texts)], ["id", "text"])
+    blocks = [ranked_search.Block(ranked_search._unpacked(b, 0, ranked_search._PARTS), 40.0) for b in ranked_search._build_blocks(iter([rows]))]
+    terms, counts = ranked_search.text_terms(texts[0])
+    queries = ranked_search.Queries({"query_ids": np.array([0]), "texts": np.array([0]), "sizes": np.array([len(terms)]), "asked": terms,
+                                     "weights": counts.astype(float)}, 3)
+    scored = []
+    monkeypatch.setattr(ranked_search.Block, "_scores", lambda self, *args, real=ranked_search.Block._scores: scored.append(self) or real(self, *args))
+    for block in blocks:
+        block.answer(queries)
+    assert len(blocks) == 2 and len(scored) == 1 and queries.best[0][0][0] == 0
+
+
 def test_repeated_queries_keep_all_their_answers(spark, docs):
     one, two = docs.where("doc_id = 20"), docs.where("doc_id = 40").withColumn("doc_id", F.lit(20).cast("long"))
     answers = lambda queries: sorted(tuple(r) for r in ranked_search.search(docs, queries, k=4).collect())

@@ -7,7 +7,9 @@ Central places of one cube always belong together, so clusters are components of
 cubes. Neighbouring cubes are joined in two rounds: first by comparing a single
 place of each, which connects almost all of a crowded area, then by comparing all
 places of just those cubes that are still in different components. No round
-compares all pairs within a crowded area.
+compares all pairs within a crowded area. Places and cubes grow with the table, so
+their joins ask for a merge: small as they look when compressed, copies of them for
+every executor would have to be built in the driver's memory.
 """
 
 from __future__ import annotations
@@ -55,12 +57,12 @@ def connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("cube", F.col("cube").alias("component")).checkpoint()
     before = None
     while True:
-        offers = both.join(labels, both["b"] == labels["cube"]).groupBy(F.col("a").alias("cube")).agg(F.min("component").alias("offer"))
+        offers = both.join(labels.hint("merge"), both["b"] == labels["cube"]).groupBy(F.col("a").alias("cube")).agg(F.min("component").alias("offer"))
         # A component also takes what any of its cubes was offered.
-        better = (labels.join(offers, "cube").where("offer < component").groupBy("component").agg(F.min("offer").alias("offer")))
-        moved = labels.join(better, "component", "left").select("cube", F.least("component", "offer").alias("component"))
+        better = (labels.join(offers.hint("merge"), "cube").where("offer < component").groupBy("component").agg(F.min("offer").alias("offer")))
+        moved = labels.join(better.hint("merge"), "component", "left").select("cube", F.least("component", "offer").alias("component"))
         roots = moved.select(F.col("cube").alias("component"), F.col("component").alias("root"))
-        jumped = moved.join(roots, "component", "left").select("cube", F.coalesce("root", "component").alias("component")).checkpoint()
+        jumped = moved.join(roots.hint("merge"), "component", "left").select("cube", F.coalesce("root", "component").alias("component")).checkpoint()
         total = jumped.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
         if total == before:  # components only ever become smaller
             return jumped
@@ -90,10 +92,10 @@ def hot_spots(cases: DataFrame, km: float = 10.0, least: int = 5) -> DataFrame:
 
     def neighbours(left: DataFrame, pairs: DataFrame, right: DataFrame) -> DataFrame:
         """Rows of ``left`` (cube, p) with those of ``right`` (near, q) whose places lie within reach, over the given pairs of cubes."""
-        return left.join(pairs, "cube").join(right, "near").where(_within(chord, "p", "q"))
+        return left.join(pairs.hint("merge"), "cube").join(right.hint("merge"), "near").where(_within(chord, "p", "q"))
 
     crowded = places.groupBy("cube").agg((F.sum("n") >= least).alias("dense"))
-    marked = places.join(crowded, "cube")
+    marked = places.join(crowded.hint("merge"), "cube")
     others = places.select(F.col("cube").alias("near"), F.struct("n", *AXES).alias("q"))
     counted = (neighbours(marked.where("NOT dense").select("cube", point.alias("p")), adjacent, others)
                .groupBy("p").agg(F.sum("q.n").alias("around")).where(F.col("around") >= least))
@@ -104,16 +106,17 @@ def hot_spots(cases: DataFrame, km: float = 10.0, least: int = 5) -> DataFrame:
     edge = [F.col("cube").alias("a"), F.col("near").alias("b")]
     first = neighbours(single, forward, single.select(F.col("cube").alias("near"), F.col("p").alias("q"))).select(*edge).checkpoint()
     component = connected(cubes, first)
-    apart = (forward.join(component, "cube").join(component.select(F.col("cube").alias("near"), F.col("component").alias("other")), "near")
+    apart = (forward.join(component.hint("merge"), "cube")
+             .join(component.select(F.col("cube").alias("near"), F.col("component").alias("other")).hint("merge"), "near")
              .where("component != other").select("cube", "near"))
     second = neighbours(central.select("cube", spot.alias("p")), apart, central.select(F.col("cube").alias("near"), spot.alias("q"))).select(*edge)
-    known = central.join(connected(cubes, first.unionAll(second)), "cube")
+    known = central.join(connected(cubes, first.unionAll(second)).hint("merge"), "cube")
 
     southernmost = F.min(F.struct("latitude", "longitude")).alias("at")
     spots = known.groupBy("component").agg(southernmost, F.sum("n").alias("central_cases"), F.sum("severe").alias("central_severe"))
-    rim = places.join(central.select("latitude", "longitude"), ["latitude", "longitude"], "left_anti").select("cube", point.alias("p"))
+    rim = places.join(central.select("latitude", "longitude").hint("merge"), ["latitude", "longitude"], "left_anti").select("cube", point.alias("p"))
     added = (neighbours(rim, adjacent, known.select(F.col("cube").alias("near"), spot.alias("q"), "component"))
              .select("component", "p").distinct().groupBy("component").agg(F.sum("p.n").alias("rim_cases"), F.sum("p.severe").alias("rim_severe")))
-    return spots.join(added, "component", "left").select(
+    return spots.join(added.hint("merge"), "component", "left").select(
         "at.latitude", "at.longitude", "central_cases", (F.col("central_cases") + F.coalesce("rim_cases", F.lit(0))).alias("cases"),
         (F.col("central_severe") + F.coalesce("rim_severe", F.lit(0))).cast("long").alias("high_severity_cases"))

@@ -49,3 +49,12 @@ def test_equals_plain_clustering(spark):
     assert len(want) > 8
     assert sorted(tuple(r) for r in hot_spots(cases).collect()) == want
     assert hot_spots(cases.limit(0)).count() == 0
+
+
+def test_no_join_copies_a_table_through_the_driver(spark, capsys):
+    cases = spark.createDataFrame(made_up_places()[:200], "incident_id long, latitude double, longitude double, high_severity_outcome int")
+    found = hot_spots(cases)
+    found.collect()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

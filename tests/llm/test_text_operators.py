@@ -325,6 +325,14 @@ def test_blocks_of_other_words_are_left_out(monkeypatch):
     assert len(blocks) == 2 and len(scored) == 1 and queries.best[0][0][0] == 0
 
 
+def test_large_rows_reach_a_task_one_by_one(spark):
+    ranked_search.ensure_checkpoint_dir(spark)
+    sizes = lambda batches: (pa.record_batch([pa.array([b.num_rows])], ["n"]) for b in batches)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r["n"] for r in ranked_search.map_large_rows(spark.range(40), sizes, "n long").collect()} == {1}
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_repeated_queries_keep_all_their_answers(spark, docs):
     one, two = docs.where("doc_id = 20"), docs.where("doc_id = 40").withColumn("doc_id", F.lit(20).cast("long"))
     answers = lambda queries: sorted(tuple(r) for r in ranked_search.search(docs, queries, k=4).collect())

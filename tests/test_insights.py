@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from casework.operators import intervals, recoding, shrinkage
@@ -102,3 +103,17 @@ def test_one_replicate_equals_explicitly_repeated_rows(spark):
     estimates = spark.createDataFrame([("m", *(0.5,) * 5, None)], "model string, " + ", ".join(f"{m} double" for m in intervals.METRICS))
     first, again = (intervals.metric_intervals(s, estimates, 200).collect() for s in (scored, scored.repartition(7)))
     assert first == again and first[-1]["low"] is None and all(r["low"] < r["high"] for r in first[:-1])
+
+
+def test_scores_that_draw_together_keep_the_spread(spark):
+    rng = np.random.default_rng(4)
+    labels = (rng.random(6000) < 0.3).astype(int)
+    scores = rng.normal(labels, 1)
+    scored = spark.createDataFrame(pd.DataFrame({"model": "m", "label": labels, "prediction": (scores > 0.5).astype(int), "score": scores}))
+    ranges = intervals.score_ranges(scored, 64).toPandas()
+    assert len(ranges) < 64 * (1 + np.log(6000 / 64)) + 1 and ranges[["n0", "n1", "n2", "n3"]].to_numpy().sum() == 6000
+    sums = lambda table: np.reshape(intervals._replicate_sums(400)(("m",), table)["sums"][0], (6, -1))
+    together, alone = sums(ranges), sums(intervals.score_ranges(scored, 6000).toPandas())
+    for row, pairs in ((4, lambda s: (s[0] + s[1]) * (s[2] + s[3])), (5, lambda s: s[2] + s[3])):
+        coarse, fine = together[row] / pairs(together), alone[row] / pairs(alone)
+        assert coarse.mean() == pytest.approx(fine.mean(), abs=4 * fine.std() / 20) and coarse.std() == pytest.approx(fine.std(), rel=0.2)

@@ -147,3 +147,12 @@ def test_cases_as_of_a_delivery(spark, sf_small):
     assert rows_of(cases_as_of_delivery(spark, sf_small)) == rows_of(expected.select(*CASE_COLUMNS, "last_delivery_id"))
     cut = read_report_updates(spark, sf_small).agg(F.percentile_approx("delivery_id", 0.5)).first()[0]
     assert cases_as_of_delivery(spark, sf_small, cut).where(f"last_delivery_id > {cut}").count() == 0
+
+
+def test_employer_stream_calls_no_python_for_each_report(spark, sf_small, tmp_path, capsys):
+    feed = streams.delivery_stream(spark, f"{sf_small}/report_updates*.parquet")
+    query = streams.employer_severity_stream(feed, str(tmp_path / "newest"), str(tmp_path / "checkpoint"))
+    streams.run_to_end(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
